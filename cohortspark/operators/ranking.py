@@ -57,26 +57,26 @@ def ranked(
     staged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-        .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)))
-        .drop("_mid")
+        .withColumn("_rk_mid", F.monotonically_increasing_id())
+        .withColumn("_rk_pid", F.shiftright("_rk_mid", _LOCAL_BITS))
+        .withColumn("_rk_loc", F.col("_rk_mid").bitwiseAND(F.lit(_LOCAL_MASK)))
+        .drop("_rk_mid")
         .checkpoint(eager=True)
     )
-    parts = staged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_loc").alias("_first")
+    parts = staged.groupBy("_rk_pid", *group_cols).agg(
+        F.count(F.lit(1)).alias("_rk_cnt"), F.min("_rk_loc").alias("_rk_first")
     )
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     parts = parts.withColumn(
-        "_start",
+        "_rk_start",
         F.coalesce(
-            F.sum("_cnt").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_rk_cnt").over(by_group.orderBy("_rk_pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
-    ).withColumn(size_col, F.sum("_cnt").over(by_group))
-    out = _null_safe_join(staged, parts, ["_pid", *group_cols])
-    out = out.withColumn(rank_col, (F.col("_start") + F.col("_loc") - F.col("_first") + 1).cast("long"))
-    return out.drop("_pid", "_loc", "_cnt", "_first", "_start")
+    ).withColumn(size_col, F.sum("_rk_cnt").over(by_group))
+    out = _null_safe_join(staged, parts, ["_rk_pid", *group_cols])
+    out = out.withColumn(rank_col, (F.col("_rk_start") + F.col("_rk_loc") - F.col("_rk_first") + 1).cast("long"))
+    return out.drop("_rk_pid", "_rk_loc", "_rk_cnt", "_rk_first", "_rk_start")
 
 
 def _rank_position(n: Column, p: float, rule: str) -> Column:
