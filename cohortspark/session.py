@@ -65,7 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = tempfile.mkdtemp(prefix="cohortspark-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    return local_path(root).rstrip("/")
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other paths unchanged."""
+    if path.startswith("file://"):
+        return "/" + path[len("file://"):].lstrip("/")
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

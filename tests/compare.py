@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -29,6 +30,8 @@ def _norm(v):
             v = v.item()
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist"):
