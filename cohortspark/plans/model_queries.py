@@ -18,17 +18,26 @@ def _long(spark: SparkSession, root: str) -> DataFrame:
     return cohort_percentages(spark, root)
 
 
-def _full_fit(spark: SparkSession, root: str, structure: str = "exchangeable", center: float = 0.0, population: str | None = None):
-    long = _long(spark, root)
+def full_fit(long: DataFrame, structure: str = "exchangeable", center: float = 0.0, population: str | None = None):
+    """The responder model per population (or for one population) on a long cohort frame."""
     if population is not None:
         long = long.where(F.col("population") == F.lit(population))
     design = dsg.responder_design(long, center=center)
     return fit_gee(long, design, ["population"], "subject_id", structure)
 
 
+def reduced_fit(long: DataFrame, structure: str = "exchangeable", population: str = "b_cell"):
+    """percentage ~ response for one population; returns its rows and the fit."""
+    rows = long.where(F.col("population") == F.lit(population))
+    return rows, fit_gee(rows, dsg.reduced_design(), ["population"], "subject_id", structure)
+
+
+def _full_fit(spark: SparkSession, root: str, structure: str = "exchangeable", center: float = 0.0, population: str | None = None):
+    return full_fit(_long(spark, root), structure, center, population)
+
+
 def _reduced_fit(spark: SparkSession, root: str, structure: str = "exchangeable", population: str = "b_cell"):
-    long = _long(spark, root).where(F.col("population") == F.lit(population))
-    return long, fit_gee(long, dsg.reduced_design(), ["population"], "subject_id", structure)
+    return reduced_fit(_long(spark, root), structure, population)
 
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -88,11 +97,14 @@ def _key_terms(res, spark: SparkSession, panel: tuple[str, ...] = PANEL) -> list
 _KEY_SCHEMA = "population string, coef_response double, p_response double, coef_resp_time double, p_resp_time double"
 
 
-def gee_by_population(spark: SparkSession, root: str) -> DataFrame:
-    res = _full_fit(spark, root, "exchangeable")
+def key_terms_table(spark: SparkSession, res) -> DataFrame:
     return spark.createDataFrame(_key_terms(res, spark), _KEY_SCHEMA)
 
 
+def gee_by_population(spark: SparkSession, root: str) -> DataFrame:
+    return key_terms_table(spark, _full_fit(spark, root, "exchangeable"))
+
+
 def effect_at_day(spark: SparkSession, root: str, day: int = 7) -> DataFrame:
     key = gee_by_population(spark, root)
     return key.select(
@@ -201,7 +213,11 @@ def _r4(x):
 
 
 def gee_standard_errors(spark: SparkSession, root: str) -> DataFrame:
-    _, res = _reduced_fit(spark, root, "exchangeable")
+    return standard_errors_table(spark, _long(spark, root))
+
+
+def standard_errors_table(spark: SparkSession, long: DataFrame) -> DataFrame:
+    _, res = reduced_fit(long, "exchangeable")
     rows = []
     for r in res.coefficients.collect():
         ratio = r["robust_se"] / r["naive_se"] if r["robust_se"] is not None and r["naive_se"] else None
@@ -213,9 +229,13 @@ STRUCTURE_LABELS = {"independence": "Independence", "exchangeable": "Exchangeabl
 
 
 def structure_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return structure_comparison_table(spark, _long(spark, root))
+
+
+def structure_comparison_table(spark: SparkSession, long: DataFrame) -> DataFrame:
     rows = []
     for structure, label in STRUCTURE_LABELS.items():
-        _, res = _reduced_fit(spark, root, structure)
+        _, res = reduced_fit(long, structure)
         r = [x for x in res.coefficients.collect() if x["term"] == "response_yes"]
         if not r:
             rows.append((label, None, None, None, None, None))
@@ -227,9 +247,13 @@ def structure_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def working_correlation(spark: SparkSession, root: str, visits: int = 3) -> DataFrame:
+    return working_correlation_table(spark, _long(spark, root), visits)
+
+
+def working_correlation_table(spark: SparkSession, long: DataFrame, visits: int = 3) -> DataFrame:
     deps = {}
     for structure in ("exchangeable", "ar1"):
-        _, res = _reduced_fit(spark, root, structure)
+        _, res = reduced_fit(long, structure)
         row = res.summary.collect()
         deps[structure] = row[0]["dep"] if row else None
     rows = []
@@ -244,7 +268,11 @@ def working_correlation(spark: SparkSession, root: str, visits: int = 3) -> Data
 
 
 def gee_residuals(spark: SparkSession, root: str) -> DataFrame:
-    long, res = _reduced_fit(spark, root, "exchangeable")
+    return residuals_table(_long(spark, root))
+
+
+def residuals_table(long: DataFrame) -> DataFrame:
+    long, res = reduced_fit(long, "exchangeable")
     coefs = {r["term"]: r["coef"] for r in res.coefficients.collect()}
     b0 = coefs.get("intercept") or 0.0
     b1 = coefs.get("response_yes") or 0.0
@@ -260,9 +288,13 @@ def qq_line(spark: SparkSession, root: str) -> DataFrame:
 
 
 def centered_robustness(spark: SparkSession, root: str, center: float = 7.0, population: str = "b_cell") -> DataFrame:
+    return centered_robustness_table(spark, _long(spark, root), center, population)
+
+
+def centered_robustness_table(spark: SparkSession, long: DataFrame, center: float = 7.0, population: str = "b_cell") -> DataFrame:
     rows = []
     for structure in ("exchangeable", "independence"):
-        res = _full_fit(spark, root, structure, center=center, population=population)
+        res = full_fit(long, structure, center=center, population=population)
         c = {r["term"]: r for r in res.coefficients.collect()}
         a, b = c.get("response_yes"), c.get("response_yes_time")
         rows.append((

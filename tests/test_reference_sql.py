@@ -2,12 +2,12 @@
 
 import pytest
 
-from cohortspark.plans import cohort_queries, ingest_queries, model_queries
+from cohortspark.plans import cohort_queries, ingest_queries, model_queries, reports
 from cohortspark.plans.reference_sql import reference_sql
 from compare import assert_same_rows, duckdb_over
 
 SQL = reference_sql()
-MODULES = (cohort_queries, ingest_queries, model_queries)
+MODULES = (cohort_queries, ingest_queries, model_queries, reports)
 # Results rounded to 4 decimals may differ by one unit in the last place at a decimal tie.
 ROUNDED = {"cell_frequencies", "frequency_closure", "density_histogram", "preview_head", "preview_tail",
            "browse_frequencies", "descriptive_summary", "avg_male_responder_b_cells"}
