@@ -190,11 +190,14 @@ def resolve(
     store: dict[str, DataFrame] | None = None,
     decided: DataFrame | None = None,
     dictionary_rows: int = 1_000_000,
+    materialize=None,
 ) -> Resolution:
     """Apply the load rules to distinct feed lines, starting from ``store``.
 
     ``store`` holds the already stored tables (empty for a full rebuild);
-    stored rows are never changed.  ``decided`` lists subjects whose
+    stored rows are never changed.  ``materialize`` (for example a
+    checkpoint) is applied to the subject decisions and to the lines tagged
+    with them, which every later table reuses.  ``decided`` lists subjects whose
     defining line an earlier part of the same load already saw
     (``subject``, ``_def`` landing-order struct, ``_stored``), so a load
     split into landing batches decides exactly as one pass over all lines.
@@ -242,6 +245,8 @@ def resolve(
         (~has_prior & F.coalesce(~F.col("_in_store"), F.lit(True)) & F.col("_d").isNotNull() & _subject_rules_ok("_d")).alias("_new"),
     )
 
+    if materialize is not None:
+        dec = materialize(dec)
     cond_ids = broadcast_bounded(all_conditions.select(F.col("condition_name").alias("_cname"), "condition_id"), dictionary_rows)
     treat_ids = broadcast_bounded(all_treatments.select(F.col("treatment_name").alias("_tname"), "treatment_id"), dictionary_rows)
     subjects = (
@@ -267,6 +272,8 @@ def resolve(
     tagged = lines.join(sub_info, "_subject", "left").withColumn(
         "_reaches", F.coalesce(F.col("_stored") & (F.col(ORD) >= F.col("_def")), F.lit(False))
     )
+    if materialize is not None:
+        tagged = materialize(tagged)
     valid_sample = (F.col("_time") >= 0) & F.col("_sample_type").isin(*SAMPLE_TYPES)
     firsts = (
         tagged.where(F.col("_reaches") & F.col("_time").isNotNull() & valid_sample)
