@@ -39,6 +39,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.blas import single_thread
 from cohortspark.functions.stats import Z_975, two_sided_p
 from cohortspark.operators.ranking import ranked
 
@@ -123,6 +124,7 @@ class _Forms:
     """Cluster-level bilinear forms of one group, as full matrices over [dense z | levels]."""
 
     def __init__(self, rows: list, q: int, ar1: bool):
+        rows = [r.asDict() if hasattr(r, "asDict") else r for r in rows]
         self.q = q
         levels = sorted({r["_level"] for r in rows if r["_level"] is not None})
         self.levels = levels
@@ -377,9 +379,10 @@ def fit_gee(
         by_group.setdefault(tuple(r[c] for c in group_cols), []).append(r)
 
     fits: dict[tuple, _Fit] = {}
-    for key, rows_g in by_group.items():
-        forms = _Forms(rows_g, q, ar1)
-        fits[key] = _fit_group(forms, names, families, structure, design.factor_prefix)
+    with single_thread():
+        for key, rows_g in by_group.items():
+            forms = _Forms(rows_g, q, ar1)
+            fits[key] = _fit_group(forms, names, families, structure, design.factor_prefix)
 
     # Pass 2 inputs: dense coefficients (ṽ) and dependence per group, level coefficients per (group, level).
     coef_records, level_records = [], []
@@ -408,7 +411,7 @@ def fit_gee(
             level_df = spark.createDataFrame(level_records, level_schema) if level_records else None
         meat_rows = _meat(clusters, coef_df, level_df, group_cols, q, structure)
     meat_by_group: dict[tuple, list] = {}
-    for r in meat_rows:
+    for r in (m.asDict() for m in meat_rows):
         meat_by_group.setdefault(tuple(r[c] for c in group_cols), []).append(r)
 
     coef_out, summary_out = [], []
@@ -432,7 +435,8 @@ def fit_gee(
                     M[k, k] += r["mee"]
             Mx = M[np.ix_(fit.x_index, fit.x_index)]
             binv = fit.bread_inv
-            robust = binv @ Mx @ binv
+            with single_thread():
+                robust = binv @ Mx @ binv
             naive = fit.scale * binv
             label_by_pos = [t for t in fit.terms if t in fit.beta]
             for pos, name in enumerate(label_by_pos):
