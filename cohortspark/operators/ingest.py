@@ -29,9 +29,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cohortspark.functions.parse import blank_to_null, is_empty, null_to_blank, parse_int
-from cohortspark.operators.ranking import broadcast_bounded, ranked
+from cohortspark.operators.ranking import broadcast_bounded
 from cohortspark.schema import (
     AGE_MAX_EXCLUSIVE,
     AGE_MIN_EXCLUSIVE,
@@ -155,8 +156,10 @@ def new_dictionary(
     if existing is not None:
         first = first.join(existing.select(name_col), name_col, "left_anti")
         offset = existing.agg(F.max(id_col)).collect()[0][0] or 0
-    numbered = ranked(first, [], ["_first"], rank_col="_pos")
-    return numbered.select((F.col("_pos") + F.lit(offset)).cast("long").alias(id_col), name_col)
+    # One row per distinct name: the dictionary is tiny next to the feed, so
+    # numbering it in a single ordered window costs nothing and stays lazy.
+    order = Window.orderBy(F.col("_first"), F.col(name_col))
+    return first.select((F.row_number().over(order) + F.lit(offset)).cast("long").alias(id_col), name_col)
 
 
 # ---------------------------------------------------------------------------
