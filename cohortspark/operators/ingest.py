@@ -363,6 +363,7 @@ def resolve(
             F.col("_reason").alias("reason"),
             counted.alias("counted"),
             "received_at",
+            F.col("_project").alias("project"),
         )
     )
     return Resolution(projects, conditions, treatments, subjects, samples, cell_counts, rejected, decisions)
@@ -375,6 +376,21 @@ def rejected_reason_counts(rejected: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_project(feed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per project text (NULL read as ''): feed lines, rejected lines and lines counted as skipped."""
+    lines = feed.groupBy(null_to_blank(F.col("project")).alias("project")).agg(F.count(F.lit(1)).alias("lines"))
+    rej = rejected.groupBy("project").agg(
+        F.count(F.lit(1)).alias("rejected"), F.count(F.when(F.col("counted"), F.lit(1))).alias("skipped")
+    )
+    out = lines.join(rej, "project", "left")
+    return out.select(
+        "project",
+        "lines",
+        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+        F.coalesce("skipped", F.lit(0)).cast("long").alias("skipped"),
+    )
+
+
 def load_audit_by_file(feed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per delivered file: lines, rejected lines, lines counted as skipped, landing time."""
     lines = feed.groupBy("feed_file").agg(F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("landed_at"))

@@ -46,13 +46,18 @@ def load_cell_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _full_resolution(spark, root).rejected.drop("received_at")
+    return _full_resolution(spark, root).rejected.drop("received_at", "project")
 
 
 def rejected_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejected_reason_counts(_full_resolution(spark, root).rejected)
 
 
+def quarantine_by_project(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected and skipped feed lines per project text, to find sites that send broken data."""
+    return ingest.quarantine_by_project(read_feed(spark, root), _full_resolution(spark, root).rejected)
+
+
 def load_audit_by_file(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_audit_by_file(read_feed(spark, root), _full_resolution(spark, root).rejected)
 

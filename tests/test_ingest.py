@@ -78,8 +78,20 @@ def test_matches_sequential_rules(spark, scale):
     assert {r[0]: tuple(r[1:]) for r in res.subjects.collect()} == expected["subjects"]
     assert {r[0]: tuple(r[1:]) for r in res.samples.collect()} == expected["samples"]
     assert {r[0]: tuple(r[1:]) for r in res.cell_counts.collect()} == expected["cell_counts"]
-    got = sorted(tuple(r) for r in res.rejected.drop("received_at").collect())
+    got = sorted(tuple(r) for r in res.rejected.drop("received_at", "project").collect())
     assert got == sorted(expected["rejected"])
+    # Per project: lines, rejected lines and skipped lines, from the sequential rules.
+    rows = [r.asDict() for r in feed.collect()]
+    project_of = {(r["feed_file"], r["line_no"]): (r["project"] or "") for r in rows}
+    want = {}
+    for r in rows:
+        want.setdefault(r["project"] or "", [0, 0, 0])[0] += 1
+    for ff, ln, _, _, _, counted in expected["rejected"]:
+        entry = want[project_of[(ff, ln)]]
+        entry[1] += 1
+        entry[2] += int(counted)
+    by_project = {r["project"]: [r["lines"], r["rejected"], r["skipped"]] for r in ingest.quarantine_by_project(feed, res.rejected).collect()}
+    assert by_project == want
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
