@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import exact_dedup, near_dedup, packing, pseudonyms, quality, subword
+from cohortspark.llm import (
+    exact_dedup,
+    language_model,
+    near_dedup,
+    packing,
+    pseudonyms,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    subword,
+    web_archive,
+)
+from cohortspark.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,6 +52,22 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pseudonyms.pseudonymise_texts(_table(spark, tables_dir, "documents"), pseudonym_key(spark))
 
 
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document is like those labelled good and not toxic than like the rest."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
+    return language_model.score(_table(spark, tables_dir, "documents"), good)
+
+
+def repeated_passage_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of documents before it."""
+    return repeated_passages.without_repeats(_table(spark, tables_dir, "documents"), with_texts=False)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from web archives through their capture index."""
+    return web_archive.archive_and_read(_table(spark, tables_dir, "pages"), scratch_path(spark, "archive"), with_payload=False)
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of every document, and which of them stays."""
     return exact_dedup.copies(_table(spark, tables_dir, "documents"))
@@ -55,3 +83,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return packing.pack(_table(spark, tables_dir, "documents"), packing.load_tokenizer())
+
+
+def repeated_line_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without runs of lines that occur at an earlier place."""
+    return repeated_lines.without_repeated_lines(_table(spark, tables_dir, "documents"))
