@@ -12,7 +12,7 @@ document with a smaller doc_id.  Three steps find these strings:
    smallest doc_id is marked.
 3. The marked spans of each document are cut from it.
 
-Each batch of documents settles repeats among its own documents first and
+Of equal texts only the first document takes part.  Each batch settles repeats among its own documents first and
 sends one entry for each anchor and each piece of text.
 """
 
@@ -95,6 +95,8 @@ def _shared_anchors(keyed: DataFrame, parts: int) -> DataFrame:
             known = ~first
             known[:-1] |= ~first[1:]
             place = (anchor >> _U(32)).astype(np.int64) % parts
+            order = np.argsort(owner, kind="stable")  # equal keys side by side compress well
+            anchor, owner, place, first, known = anchor[order], owner[order], place[order], first[order], known[order]
             one = {"anchors": anchor[first], "keys": keys[owner[first]], "found": known[first].astype(np.uint8)}
             rows = list(_packed(place[first], one, parts))
             more = known & ~first  # settled here: any task may report them
@@ -147,14 +149,15 @@ def _repeats(candidates: DataFrame, parts: int) -> DataFrame:
                 for p in np.flatnonzero(np.diff(cuts)):
                     i = order[cuts[p] : cuts[p + 1]]
                     rows.append((int(p), {
-                        "keys": keys[owner[i]].tobytes(), "ids": ids[owner[i]].tobytes(), "starts": (begin[i] - offsets[owner[i]]).tobytes(),
-                        "sizes": size[i].astype(np.int32).tobytes(), "bytes": b"".join([data[a:b].tobytes() for a, b in zip(begin[i], end[i])]),
+                        "keys": keys[owner[i]].tobytes(), "ids": ids[owner[i]].tobytes(), "starts": (begin[i] - offsets[owner[i]]).astype(np.int32).tobytes(),
+                        "sizes": size[i].astype(np.uint8).tobytes(), "bytes": b"".join([data[a:b].tobytes() for a, b in zip(begin[i], end[i])]),
                     }))
                 yield _rows(rows, names)
 
     def meet(table: pa.Table) -> pa.Table:
-        key, doc, first = (_column(table, c, np.int64) for c in ("keys", "ids", "starts"))
-        size, data = _column(table, "sizes", np.int32).astype(np.int64), _column(table, "bytes", np.uint8)
+        key, doc = (_column(table, c, np.int64) for c in ("keys", "ids"))
+        first, size = _column(table, "starts", np.int32).astype(np.int64), _column(table, "sizes", np.uint8).astype(np.int64)
+        data = _column(table, "bytes", np.uint8)
         ends = np.cumsum(size)
         eight = words_at(data, LENGTH + 8)
         suffixes = suffix_array(data, LENGTH, eight)
@@ -181,14 +184,19 @@ def without_repeats(docs: DataFrame, with_texts: bool = True) -> DataFrame:
     adds kept (binary, as a cut may split a character).  Rows of the same doc_id don't
     cut each other; a row without one counts as the largest.
     """
-    spark = docs.sparkSession
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keyed = keyed.withColumn("key", F.xxhash64("doc_id", "text"))
-    dealt = keyed.repartition(count, "key")
-    anchors = _shared_anchors(keyed, 4 * count).groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
-    candidates = dealt.join(anchors, "key").select("key", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "text", "anchors")
+    keyed = keyed.withColumn("key", F.xxhash64("text")).withColumn("id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    owners = keyed.groupBy("key").agg(F.min("id").alias("owner"))
+    dealt = keyed.repartition(count, "key").join(owners, "key")
+    distinct = dealt.where("id = owner")  # copies of a whole text follow from its first document
+    anchors = _shared_anchors(distinct, count).groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    candidates = distinct.join(anchors, "key").select("key", "id", "text", "anchors")
     spans = _repeats(candidates, 4 * count).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop")))
+    spans = dealt.join(spans, "key", "left").select(
+        "doc_id", "text", F.when((F.col("id") > F.col("owner")) & (F.octet_length("text") >= LENGTH), whole).otherwise(F.col("spans")).alias("spans")
+    )
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,4 +216,4 @@ def without_repeats(docs: DataFrame, with_texts: bool = True) -> DataFrame:
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, k) for x, k in zip(zip(*rows), kinds))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][: 5 + with_texts])
 
-    return dealt.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    return spans.mapInArrow(cut, schema)
