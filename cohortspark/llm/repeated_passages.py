@@ -185,17 +185,19 @@ def without_repeats(docs: DataFrame, with_texts: bool = True) -> DataFrame:
     cut each other; a row without one counts as the largest.
     """
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keyed = keyed.withColumn("key", F.xxhash64("text")).withColumn("id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    keyed = keyed.withColumn("key", F.xxhash64("text"))
     owners = keyed.groupBy("key").agg(F.min("id").alias("owner"))
     dealt = keyed.repartition(count, "key").join(owners, "key")
-    distinct = dealt.where("id = owner")  # copies of a whole text follow from its first document
+    # Copies of a whole text follow from its first document.  "Not greater" keeps the id out of the
+    # join's keys, so that all uses of the texts read the same exchange.
+    distinct = dealt.where("not id > owner")
     anchors = _shared_anchors(distinct, count).groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
     candidates = distinct.join(anchors, "key").select("key", "id", "text", "anchors")
     spans = _repeats(candidates, 4 * count).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop")))
     spans = dealt.join(spans, "key", "left").select(
-        "doc_id", "text", F.when((F.col("id") > F.col("owner")) & (F.octet_length("text") >= LENGTH), whole).otherwise(F.col("spans")).alias("spans")
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", F.when((F.col("id") > F.col("owner")) & (F.octet_length("text") >= LENGTH), whole).otherwise(F.col("spans")).alias("spans")
     )
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_texts
 
