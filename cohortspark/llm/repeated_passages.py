@@ -159,6 +159,17 @@ def _repeats(candidates: DataFrame, parts: int) -> DataFrame:
         first, size = _column(table, "starts", np.int32).astype(np.int64), _column(table, "sizes", np.uint8).astype(np.int64)
         data = _column(table, "bytes", np.uint8)
         ends = np.cumsum(size)
+        # Pieces equal to one of a smaller id are repeats as a whole; the others go into the suffix array.
+        content = ta.span_hashes(data, ends - size, ends)
+        order = np.lexsort((doc, content))
+        opens = np.append(True, content[order[1:]] != content[order[:-1]])
+        least = np.empty_like(doc)
+        least[order] = np.repeat(doc[order[opens]], np.diff(np.append(np.flatnonzero(opens), len(order))))
+        again = doc > least
+        done = {"key": key[again], "start": first[again], "stop": first[again] + size[again]}
+        data = data[np.repeat(~again, size)]
+        key, doc, first, size = key[~again], doc[~again], first[~again], size[~again]
+        ends = np.cumsum(size)
         eight = words_at(data, LENGTH + 8)
         suffixes = suffix_array(data, LENGTH, eight)
         piece = np.repeat(np.arange(len(size)), size)
@@ -170,7 +181,8 @@ def _repeats(candidates: DataFrame, parts: int) -> DataFrame:
         opens = np.append(True, (hit[1:] != hit[:-1] + 1) | (own[1:] != own[:-1]))[: len(hit)]
         closes = np.append(opens[1:], True)[: len(hit)]
         at = first[own] + hit - (ends - size)[own]
-        return pa.table({"key": key[own[opens]], "start": at[opens], "stop": at[closes] + LENGTH})
+        found = {"key": key[own[opens]], "start": at[opens], "stop": at[closes] + LENGTH}
+        return pa.table({k: np.concatenate([done[k], found[k]]) for k in found})
 
     return candidates.mapInArrow(send, "part int, keys binary, ids binary, starts binary, sizes binary, bytes binary").groupBy("part").applyInArrow(meet, "key long, start long, stop long")
 
