@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.ranking import ranked
+from cohortspark.session import checkpoint_root
 
 SEQUENCE = 4096
 END_OF_TEXT = 1
@@ -315,7 +316,9 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame
     Repeated rows are packed as often as they occur; an empty table gives no
     rows.
     """
-    pieces = ranked(tokenized_pieces(docs, tokenizer, sequence), ["length"], ["doc_id", "piece"], rank_col="_rank", size_col="_alike")
+    checkpoint_root(docs.sparkSession)
+    made = tokenized_pieces(docs, tokenizer, sequence).checkpoint()  # else ranking would tokenize twice
+    pieces = ranked(made, ["length"], ["doc_id", "piece"], rank_col="_rank", size_col="_alike")
     histogram = np.zeros(sequence + 1, np.int64)
     for row in pieces.groupBy("length").agg(F.max("_alike").alias("n")).collect():  # at most ``sequence`` rows
         histogram[row["length"]] = row["n"]
