@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortspark.functions.parse import blank_to_null, is_empty, null_to_blank, parse_int
-from cohortspark.operators.ranking import broadcast_bounded
 from cohortspark.schema import (
     AGE_MAX_EXCLUSIVE,
     AGE_MIN_EXCLUSIVE,
@@ -192,7 +191,6 @@ def resolve(
     lines: DataFrame,
     store: dict[str, DataFrame] | None = None,
     decided: DataFrame | None = None,
-    dictionary_rows: int = 1_000_000,
     materialize=None,
 ) -> Resolution:
     """Apply the load rules to distinct feed lines, starting from ``store``.
@@ -250,8 +248,8 @@ def resolve(
 
     if materialize is not None:
         dec = materialize(dec)
-    cond_ids = broadcast_bounded(all_conditions.select(F.col("condition_name").alias("_cname"), "condition_id"), dictionary_rows)
-    treat_ids = broadcast_bounded(all_treatments.select(F.col("treatment_name").alias("_tname"), "treatment_id"), dictionary_rows)
+    cond_ids = all_conditions.select(F.col("condition_name").alias("_cname"), "condition_id")
+    treat_ids = all_treatments.select(F.col("treatment_name").alias("_tname"), "treatment_id")
     subjects = (
         dec.where("_new")
         .select(

@@ -133,14 +133,3 @@ def exact_quantiles(
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median per group (mean of the two middle values for even counts)."""
     return exact_quantiles(df, group_cols, value_col, {out_col: 0.5}, rule="linear")
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is, and the join falls back
-    to a shuffle (which adaptive execution may still turn into a broadcast).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators import audit, ingest
 from cohortspark.schema import FEED_TABLE, STORE_TABLES
+from cohortspark.session import scratch_path
 from cohortspark.sources.tables import read_feed, read_store
 
 
@@ -46,7 +47,10 @@ def load_cell_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _full_resolution(spark, root).rejected.drop("received_at", "project")
+    """Write the quarantine table of a full load to a new folder, and return its rows."""
+    path = scratch_path(spark, "quarantine")
+    _full_resolution(spark, root).rejected.write.parquet(path)
+    return spark.read.parquet(path).drop("received_at", "project")
 
 
 def rejected_reason_counts(spark: SparkSession, root: str) -> DataFrame:

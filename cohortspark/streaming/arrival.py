@@ -8,18 +8,18 @@ aggregation over those partial rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.parse import null_to_blank
+from cohortspark.sources.files import Files
 from cohortspark.streaming.ingest_stream import read_landing
 
 
 def _partials(batch: DataFrame) -> DataFrame:
     rows = batch.select(
-        F.to_date("received_at").alias("landing_day"),
+        # The UTC day, whatever the session's time zone.
+        F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("landing_day"),
         null_to_blank(F.col("project")).alias("project"),
         F.when(F.col("sample") != "", F.col("sample")).alias("sample"),
     )
@@ -42,7 +42,7 @@ def start_arrival_monitor(spark: SparkSession, landing_dir: str, state_dir: str,
 
 def arrival_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The monitor's current table from the committed partial rows."""
-    parts = [f"{state_dir}/{d}" for d in sorted(os.listdir(state_dir)) if d.startswith("batch=")] if os.path.isdir(state_dir) else []
+    parts = [f"{state_dir}/{d}" for d in Files(spark).names(state_dir) if d.startswith("batch=")]
     if not parts:
         return spark.createDataFrame([], "landing_day date, project string, lines bigint, samples bigint")
     partial = spark.read.parquet(*parts)

@@ -3,17 +3,21 @@
 The file source picks up new files oldest first (by modification time, i.e.
 landing order).  Each micro-batch is resolved against the committed store
 with the same rules as the incremental load, and committed as one store
-load named after the batch id:
+load named after the stream and the batch id:
 
 * a batch re-run after a failure finds its commit and changes nothing, or
   overwrites its own uncommitted folders;
-* the subjects whose defining line an earlier batch saw are carried in the
-  store's decision table, so first-wins decisions follow landing order
-  across batches exactly as in one pass over the whole feed.
+* the subjects whose defining line an earlier batch of this stream saw are
+  carried in the store's decision table, so first-wins decisions follow
+  landing order across batches exactly as in one pass over the whole feed;
+* a stream is known by its checkpoint folder, so a new one never takes the
+  commits or decisions of another for its own.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.plans.load_jobs import apply_feed
@@ -31,11 +35,15 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
     )
 
 
-def ingest_batch(spark: SparkSession, store: Store, batch: DataFrame, batch_id: int) -> dict[str, int]:
-    """Apply one micro-batch to the store as load ``b<batch_id>``."""
+def stream_name(checkpoint_dir: str) -> str:
+    return f"stream-{sha256(checkpoint_dir.rstrip('/').encode()).hexdigest()[:16]}-"
+
+
+def ingest_batch(spark: SparkSession, store: Store, batch: DataFrame, batch_id: int, stream: str) -> dict[str, int]:
+    """Apply one micro-batch to the store as load ``<stream><batch_id>``."""
     gen = store.ensure()
-    decided = store.read(DECISIONS, gen) if store.has(DECISIONS, gen) else None
-    return apply_feed(spark, store, batch, f"b{batch_id:010d}", decided)
+    decided = store.read(DECISIONS, gen, stream) if store.has(DECISIONS, gen, stream) else None
+    return apply_feed(spark, store, batch, f"{stream}{batch_id:010d}", decided)
 
 
 def start_stream_ingest(
@@ -45,7 +53,7 @@ def start_stream_ingest(
     stream = read_landing(spark, landing_dir, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, store, batch, batch_id)
+        ingest_batch(spark, store, batch, batch_id, stream_name(checkpoint_dir))
 
     return (
         stream.writeStream.foreachBatch(handle)

@@ -8,34 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.schema import FEED_SCHEMA, STORE_SCHEMAS
 
-# Ten samples of eight subjects; everyone is on miraclib.
-ANALYSIS_ROWS = [
-    # sample, subject, project, condition, response, sex, age, type, time, b, cd8, cd4, nk, mono
-    ("smp01", "subj1", "prj1", 1, "yes", "M", 45, "PBMC", 0, 100, 50, 200, 25, 125),
-    ("smp02", "subj2", "prj1", 1, "yes", "M", 52, "PBMC", 0, 200, 100, 100, 50, 50),
-    ("smp03", "subj3", "prj1", 1, "yes", "F", 38, "PBMC", 0, 50, 150, 150, 75, 75),
-    ("smp04", "subj4", "prj1", 1, "no", "M", 60, "PBMC", 0, 300, 50, 50, 25, 75),
-    ("smp05", "subj5", "prj1", 1, "no", "M", 55, "PBMC", 0, 250, 75, 75, 50, 50),
-    ("smp06", "subj6", "prj1", 1, "no", "F", 47, "PBMC", 0, 150, 100, 100, 100, 50),
-    ("smp07", "subj7", "prj2", 1, "yes", "M", 50, "PBMC", 0, 300, 50, 100, 25, 25),
-    ("smp08", "subj1", "prj1", 1, "yes", "M", 45, "WB", 0, 10, 20, 30, 15, 25),
-    ("smp09", "subj1", "prj1", 1, "yes", "M", 45, "PBMC", 1, 80, 60, 150, 150, 60),
-    ("smp10", "subj8", "prj1", 2, None, "M", 40, "PBMC", 0, 200, 100, 100, 50, 50),
-]
+# Each patient: project, condition id, response, sex, age, and the visits as
+# (sample, type, day, five counts in panel order).  All are on miraclib.
+PATIENTS = {
+    "ada": ("north", 1, "no", "F", 33, [("k01", "PBMC", 0, 40, 60, 80, 15, 5), ("k02", "PBMC", 7, 90, 30, 45, 60, 75)]),
+    "bo": ("south", 1, "yes", "M", 61, [("k03", "PBMC", 0, 120, 10, 30, 20, 20), ("k04", "WB", 0, 7, 9, 11, 13, 10)]),
+    "cy": ("south", 1, "yes", "M", 29, [("k05", "PBMC", 0, 36, 64, 50, 25, 25), ("k06", "PBMC", 14, 41, 59, 33, 27, 40)]),
+    "di": ("north", 1, "no", "M", 70, [("k07", "PBMC", 0, 12, 48, 90, 30, 20)]),
+    "ed": ("south", 1, "yes", "F", 44, [("k08", "PBMC", 14, 55, 45, 35, 25, 40)]),
+    "flo": ("north", 2, None, "F", 51, [("k09", "PBMC", 0, 66, 44, 22, 11, 7)]),
+    "gus": ("south", 1, "no", "M", 38, [("k10", "PBMC", 0, 81, 19, 37, 43, 20)]),
+    "hal": ("south", 1, "yes", "F", 57, [("k11", "PBMC", 0, 72, 28, 61, 9, 30)]),
+}
 
 
 def analysis_store(spark: SparkSession) -> dict[str, DataFrame]:
-    subjects = {}
-    for r in ANALYSIS_ROWS:
-        subjects[r[1]] = (r[1], r[2], r[3], 1, r[6], r[5], r[4])
-    return {
-        "projects": spark.createDataFrame([("prj1",), ("prj2",)], STORE_SCHEMAS["projects"]),
-        "conditions": spark.createDataFrame([(1, "melanoma"), (2, "healthy")], STORE_SCHEMAS["conditions"]),
-        "treatments": spark.createDataFrame([(1, "miraclib"), (2, "placebo")], STORE_SCHEMAS["treatments"]),
-        "subjects": spark.createDataFrame(list(subjects.values()), STORE_SCHEMAS["subjects"]),
-        "samples": spark.createDataFrame([(r[0], r[1], r[7], r[8]) for r in ANALYSIS_ROWS], STORE_SCHEMAS["samples"]),
-        "cell_counts": spark.createDataFrame([(r[0], *r[9:]) for r in ANALYSIS_ROWS], STORE_SCHEMAS["cell_counts"]),
+    visits = [(subject, *v) for subject, p in PATIENTS.items() for v in p[5]]
+    rows = {
+        "projects": [("north",), ("south",)],
+        "conditions": [(1, "melanoma"), (2, "healthy")],
+        "treatments": [(1, "miraclib"), (2, "placebo")],
+        "subjects": [(s, project, condition, 1, age, sex, response) for s, (project, condition, response, sex, age, _) in PATIENTS.items()],
+        "samples": [(sample, subject, kind, day) for subject, sample, kind, day, *_ in visits],
+        "cell_counts": [(sample, *counts) for _, sample, _, _, *counts in visits],
     }
+    return {name: spark.createDataFrame(data, STORE_SCHEMAS[name]) for name, data in rows.items()}
 
 
 T0 = dt.datetime(2026, 3, 1, 9, 0, 0)

@@ -4,18 +4,18 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import cohort, frequencies, summaries
 from cohortspark.schema import BASELINE, STUDY
-from fixtures import analysis_store
+from fixtures import PATIENTS, analysis_store
 
 
-def test_frequency_table_shape_and_closure(spark):
+def test_every_sample_gets_five_shares(spark):
     t = analysis_store(spark)
-    freq = frequencies.cell_frequencies(t["samples"], t["cell_counts"]).toPandas()
-    assert freq.shape == (50, 5)
-    assert list(freq.columns) == ["sample", "total_count", "population", "count", "percentage"]
-    sums = freq.groupby("sample")["percentage"].sum()
-    assert ((sums - 100).abs() < 0.01).all()
-    smp01 = freq[(freq["sample"] == "smp01") & (freq["population"] == "b_cell")]
-    assert smp01["percentage"].iloc[0] == 20.0
+    found = {(r["sample"], r["population"]): r for r in frequencies.cell_frequencies(t["samples"], t["cell_counts"]).collect()}
+    expected = {}
+    for *_, visits in PATIENTS.values():
+        for sample, _, _, *counts in visits:
+            for population, count in zip(("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte"), counts):
+                expected[sample, population] = (sum(counts), count, round(100 * count / sum(counts), 4))
+    assert {k: (r["total_count"], r["count"], r["percentage"]) for k, r in found.items()} == expected
 
 
 def test_zero_total_gives_null_percentage(spark):
@@ -32,28 +32,22 @@ def test_zero_total_gives_null_percentage(spark):
     assert bool(closure.loc["z2", "closes"])
 
 
-def test_long_cohort_has_nine_columns(spark):
+def test_cohort_leaves_out_blood_and_other_conditions(spark):
     t = analysis_store(spark)
     wide = cohort.cohort_wide(t["subjects"], t["conditions"], t["treatments"], t["samples"], t["cell_counts"], STUDY)
-    long = frequencies.cohort_percentages(wide)
-    assert long.columns == ["sample", "subject_id", "response", "sex", "age", "project_id", "time", "population", "percentage"]
-    # smp08 is whole blood and smp10 is healthy: eight cohort samples remain.
-    assert long.select("sample").distinct().count() == 8
+    rows = frequencies.cohort_percentages(wide).select("sample", "time").distinct().collect()
+    assert {r["sample"] for r in rows} == {f"k{n:02d}" for n in (1, 2, 3, 5, 6, 7, 8, 10, 11)}
 
 
-def test_baseline_summaries(spark):
+def test_baseline_counts(spark):
     t = analysis_store(spark)
     base = cohort.baseline_samples(t["subjects"], t["conditions"], t["treatments"], t["samples"], BASELINE)
-    by_project = {r[0]: r[1] for r in summaries.baseline_by_project(base).collect()}
-    by_response = {r[0]: r[1] for r in summaries.baseline_by_response(base).collect()}
-    by_sex = {r[0]: r[1] for r in summaries.baseline_by_sex(base).collect()}
-    assert by_project == {"prj1": 6, "prj2": 1}
-    assert by_response == {"yes": 4, "no": 3}
-    assert by_sex == {"M": 5, "F": 2}
-    males = cohort.cohort_wide(
-        t["subjects"], t["conditions"], t["treatments"], t["samples"], t["cell_counts"], BASELINE
-    ).where((F.col("sex") == "M") & (F.col("response") == "yes"))
-    assert summaries.mean_count(males).collect()[0][0] == 200.0
+    assert dict(map(tuple, summaries.baseline_by_project(base).collect())) == {"north": 2, "south": 4}
+    assert dict(map(tuple, summaries.baseline_by_response(base).collect())) == {"no": 3, "yes": 3}
+    assert dict(map(tuple, summaries.baseline_by_sex(base).collect())) == {"F": 2, "M": 4}
+    counts = cohort.cohort_wide(t["subjects"], t["conditions"], t["treatments"], t["samples"], t["cell_counts"], BASELINE)
+    men = counts.where((F.col("sex") == "M") & (F.col("response") == "yes"))
+    assert summaries.mean_count(men).first()[0] == (120 + 36) / 2
 
 
 def test_names_compare_exactly(spark):

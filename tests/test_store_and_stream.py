@@ -12,6 +12,7 @@ from cohortspark.plans import load_jobs
 from cohortspark.schema import FEED_SCHEMA, STORE_TABLES
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import read_feed
+from cohortspark.streaming.arrival import arrival_by_day
 from cohortspark.streaming.ingest_stream import stream_ingest
 from fixtures import T0, feed_rows
 
@@ -118,3 +119,39 @@ def test_stream_restart_resumes_without_duplicates(spark):
     load_jobs.incremental_load(spark, spark.createDataFrame(rows, FEED_SCHEMA), batch)
     assert snapshot(store) == snapshot(batch)
     assert store.read("samples").groupBy("sample_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_store_on_a_uri_path_reads_back(spark):
+    feed = spark.createDataFrame(feed_rows(FILES[0]), FEED_SCHEMA)
+    store = Store(spark, "file://" + tempfile.mkdtemp())
+    load_jobs.incremental_load(spark, feed, store)
+    assert {r[0] for r in store.read("samples").collect()} == {"s1", "s9"}
+
+
+def test_second_stream_on_a_store_with_earlier_loads(spark):
+    rows = [feed_rows(lines, feed_file=f"site02_batch{k:05d}.csv", start=T0 + dt.timedelta(hours=k)) for k, lines in enumerate(FILES)]
+    stores = [Store(spark, tempfile.mkdtemp()) for _ in range(2)]
+    for store in stores:
+        load_jobs.incremental_load(spark, spark.createDataFrame(rows[0], FEED_SCHEMA), store)
+    landing = tempfile.mkdtemp()
+    _landing(spark, landing, FILES[:1])
+    stream_ingest(spark, landing, stores[0], tempfile.mkdtemp())
+    landing = tempfile.mkdtemp()
+    _landing(spark, landing, [FILES[2]])
+    stream_ingest(spark, landing, stores[0], tempfile.mkdtemp())
+    load_jobs.incremental_load(spark, spark.createDataFrame(rows[2], FEED_SCHEMA), stores[1])
+    assert snapshot(stores[0]) == snapshot(stores[1])
+    assert "Q" in {r[0] for r in stores[0].read("subjects").collect()}
+
+
+def test_arrival_days_are_utc(spark):
+    landing = tempfile.mkdtemp()
+    _landing(spark, landing, FILES)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        rows = arrival_by_day(spark, landing, tempfile.mkdtemp() + "/state", tempfile.mkdtemp()).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    stored = spark.read.parquet(landing).selectExpr("date_format(min(received_at), 'yyyy-MM-dd')").first()[0]
+    assert {str(r["landing_day"]) for r in rows} == {stored}
