@@ -13,7 +13,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps: each node's larger
     neighbours, then its smaller ones, are linked to its smallest neighbour,
-    until nothing changes.  Links only ever shrink to one per node, and no
+    until each component is one star around it.  Links only ever shrink to one per node, and no
     node's neighbours are gathered in one place.  Returns node, component.
     """
     checkpoint_root(links.sparkSession)
@@ -22,18 +22,16 @@ def components(links: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("m"))
 
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = smallest(both).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         low = smallest(large)
         edges = (
             large.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .union(low.select("a", F.col("m").alias("b"))).distinct().checkpoint()
         )
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        several = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        if several.isEmpty() and edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             break
-        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
