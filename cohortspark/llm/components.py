@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.session import checkpoint_root
+from cohortspark.session import scratch_path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder.
+
+    It survives lost executors, and Spark reads a small one back in a few
+    tasks and knows its size when it plans a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,8 +27,6 @@ def components(links: DataFrame) -> DataFrame:
     until each component is one star around it.  Links only ever shrink to one per node, and no
     node's neighbours are gathered in one place.  Returns node, component.
     """
-    checkpoint_root(links.sparkSession)
-
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("m"))
 
@@ -27,11 +36,12 @@ def components(links: DataFrame) -> DataFrame:
         low = smallest(both).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         low = smallest(large)
-        edges = (
+        edges = written(
             large.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .union(low.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+            .union(low.select("a", F.col("m").alias("b"))).distinct(),
+            "links",
         )
-        several = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        if several.isEmpty() and edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm import text_arrays as ta
-from cohortspark.llm.components import components
+from cohortspark.llm.components import components, written
 from cohortspark.session import checkpoint_root
 
 SHINGLE = 5
@@ -186,7 +186,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     nodes = signed.groupBy("words").agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands"))
     places = nodes.select("words", "doc_id", F.posexplode("bands").alias("n", "band")).select("words", "doc_id", F.xxhash64("n", "band").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    places = places.join(shared, "bucket").checkpoint()
+    places = written(places.join(shared, "bucket"), "buckets")
     ids = places.select("doc_id").distinct()
     bags = _bag_rows(docs.join(ids, "doc_id", "left_semi")).groupBy("words").agg(F.first("bag").alias("bag")).checkpoint()
 
@@ -195,7 +195,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             alike = [weighted_jaccard(x.as_py(), y.as_py(), weights) >= similarity for x, y in zip(batch.column("bag_a"), batch.column("bag_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    links = classes = None
+    classes = None
     for turn in range(PASSES):
         at = places.select("bucket", F.col("words").alias("a"))
         if classes is None:
@@ -204,15 +204,19 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             at = at.join(classes, at["a"] == classes["node"], "left").select("bucket", "a", F.coalesce("component", "a").alias("own"))
         leader = at.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("a", F.lit(turn)), F.col("a").alias("b"), F.col("own").alias("led"))).alias("lead"), F.min("own").alias("low"), F.max("own").alias("high"))
         pairs = at.join(leader.where("low <> high").select("bucket", "lead.b", "lead.led"), "bucket").where("own <> led").select("a", "b").distinct()
-        new = (
+        pairs = written(pairs, "pairs")
+        if turn and pairs.isEmpty():
+            break
+        leaders = bags.join(pairs.select(F.col("b").alias("words")), "words", "left_semi")
+        links = (
             pairs.join(bags.select(F.col("words").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .join(bags.select(F.col("words").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .mapInArrow(verify, "a long, b long").checkpoint()
+            .join(leaders.select(F.col("words").alias("b"), F.col("bag").alias("bag_b")), "b")
+            .mapInArrow(verify, "a long, b long")
         )
-        if turn and new.isEmpty():
+        links = written(links, "near-copies")
+        if turn and links.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        classes = components(links)
+        classes = components(links if classes is None else classes.union(links))
     named = signed.join(classes, signed["words"] == classes["node"], "left").select("doc_id", F.coalesce("component", "words").alias("class"))
     sizes = named.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return named.join(sizes, "class").select("doc_id", "class_id", "class_size")
