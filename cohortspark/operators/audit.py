@@ -153,3 +153,17 @@ def arrival_by_day(feed: DataFrame) -> DataFrame:
     return rows.groupBy("landing_day", "project").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("sample").alias("samples")
     )
+
+
+def resent_count_corrections(cell_counts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored counts that differ from those on the sample's last fully numeric feed line."""
+    sent = feed.select("sample", "received_at", "feed_file", "line_no", *[parse_int(F.col(c)).alias(c) for c in PANEL]).dropna(subset=list(PANEL))
+    last = sent.groupBy(F.col("sample").alias("sample_id")).agg(
+        F.max(F.struct("received_at", "feed_file", "line_no", *PANEL)).alias("last")
+    )
+    pairs = [F.struct(F.lit(c).alias("population"), F.col(c).alias("stored_count"), F.col(f"last.{c}").alias("sent_count")) for c in PANEL]
+    return (
+        cell_counts.join(last, "sample_id")
+        .select("sample_id", F.inline(F.array(*pairs)), "last.feed_file", "last.line_no", "last.received_at")
+        .where("not stored_count <=> sent_count").distinct()
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cohortspark.operators.ranking import exact_median, exact_quantiles, ranked
 from cohortspark.schema import PANEL
@@ -226,3 +227,23 @@ __all__ = [
     "project_frequency_summary", "subject_timeline", "approx_median_by_response", "approx_box_stats",
     "exact_quantiles",
 ]
+
+
+def visit_gaps(samples: DataFrame) -> DataFrame:
+    """One row per subject and visit day with the day before it and the gap; both NULL at the first visit."""
+    day = F.col("visit_day")
+    visits = samples.select("subject_id", F.col("time_from_treatment_start").alias("visit_day")).distinct()
+    before = F.lag(day).over(Window.partitionBy("subject_id").orderBy(day))
+    return visits.withColumn("previous_day", before).withColumn("gap_days", day - F.col("previous_day"))
+
+
+def change_from_baseline(long: DataFrame) -> DataFrame:
+    """Mean percentage per subject, population and day after 0, against the subject's own mean at day 0."""
+    values = (
+        long.where(F.col("percentage").isNotNull())
+        .groupBy("subject_id", "response", "population", "time").agg(F.avg("percentage").alias("value"))
+    )
+    start = F.max(F.when(F.col("time") == 0, F.col("value"))).over(Window.partitionBy("subject_id", "population"))
+    return values.withColumn("baseline", start).where("time > 0").select(
+        "subject_id", "response", "population", "time", "baseline", "value", (F.col("value") - F.col("baseline")).alias("change")
+    )

@@ -176,3 +176,13 @@ def browse_frequencies(
     spark: SparkSession, root: str, population: str = "cd4_t_cell", page: int = 2, page_size: int = 15
 ) -> DataFrame:
     return ordering.browse_frequencies(cell_frequencies(spark, root), population, page, page_size)
+
+
+def subject_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive visits of each subject, to audit adherence to the visit plan."""
+    return summaries.visit_gaps(_store(spark, root).samples)
+
+
+def change_from_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """How far each patient's populations have moved from day 0 at every later visit."""
+    return summaries.change_from_baseline(cohort_percentages(spark, root))

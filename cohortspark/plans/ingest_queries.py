@@ -99,3 +99,8 @@ def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     tables = _store_and_feed(spark, root)
     return audit.table_row_counts({n: tables[n] for n in (*STORE_TABLES, FEED_TABLE)})
+
+
+def resent_count_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that sites sent again with other values, which a load never applies to stored samples."""
+    return audit.resent_count_corrections(read_store(spark, root).cell_counts, read_feed(spark, root))

@@ -158,6 +158,11 @@ def responder_comparison(spark: SparkSession, root: str) -> DataFrame:
     return responder_comparison_table(gee_by_population(spark, root))
 
 
+def responder_comparison_ar1(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics table refitted under AR(1), to check that conclusions do not depend on the structure."""
+    return responder_comparison_table(key_terms_table(spark, _full_fit(spark, root, "ar1")))
+
+
 def significant_findings_table(stats: DataFrame) -> DataFrame:
     rows = stats.select(
         "population",
