@@ -7,9 +7,9 @@ similarity.  Documents that agree in a whole band become candidates, and each
 candidate pair is checked on the full shingle weights.
 
 Texts with the same words are one node from the start, so groups of exact
-copies cost nothing.  Within a bucket every node is compared with one leader,
-not with all others; further passes choose other leaders and compare only
-nodes that are not yet in the leader's class.
+copies cost nothing.  Within a bucket every node is compared with four leaders,
+not with all others.  A first pass compares each node with one leader only; the
+second leaves out the pairs which that has already joined.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import text_arrays as ta
 from cohortspark.llm.components import components, written
-from cohortspark.session import checkpoint_root
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
-PASSES = 3
+#: A bucket's leaders are the nodes whose hashes are smallest after XOR with these
+#: values: the lowest, the highest, and two from between.
+FLIPS = (0, -1, 0x2D358DCCAA6C78A5, ~0x2D358DCCAA6C78A5)
 #: Counters of document frequency; a shingle's counter is the top of its 32-bit hash.
 COUNTER_BITS = 20
 #: How much more a shingle of one document weighs than one of all documents.
@@ -179,44 +180,35 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     texts without words, NULL among them, form one class.  Other columns are
     left out.  At similarity 0.8 a pair shares a band with probability 0.998.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     weights = shingle_weights(docs)
-    signed = signatures(docs, weights).checkpoint()
+    signed = written(signatures(docs, weights), "signatures")
     nodes = signed.groupBy("words").agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands"))
-    places = nodes.select("words", "doc_id", F.posexplode("bands").alias("n", "band")).select("words", "doc_id", F.xxhash64("n", "band").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    places = written(places.join(shared, "bucket"), "buckets")
-    ids = places.select("doc_id").distinct()
-    bags = _bag_rows(docs.join(ids, "doc_id", "left_semi")).groupBy("words").agg(F.first("bag").alias("bag")).checkpoint()
+    places = nodes.select(F.col("words").alias("a"), "doc_id", F.posexplode("bands").alias("n", "band")).withColumn("bucket", F.xxhash64("n", "band"))
+    lead = [F.min(F.col("a").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in FLIPS]
+    leaders = places.groupBy("bucket").agg(F.array(*lead).alias("leaders")).where(F.col("leaders")[0] != F.col("leaders")[1])
+    led = written(places.join(leaders, "bucket").select("a", "doc_id", "leaders"), "led")
+    bags = written(_bag_rows(docs.join(led.select("doc_id").distinct(), "doc_id", "left_semi")).groupBy("words").agg(F.first("bag").alias("bag")), "bags")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = [weighted_jaccard(x.as_py(), y.as_py(), weights) >= similarity for x, y in zip(batch.column("bag_a"), batch.column("bag_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    classes = None
-    for turn in range(PASSES):
-        at = places.select("bucket", F.col("words").alias("a"))
-        if classes is None:
-            at = at.withColumn("own", F.col("a"))
-        else:
-            at = at.join(classes, at["a"] == classes["node"], "left").select("bucket", "a", F.coalesce("component", "a").alias("own"))
-        leader = at.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("a", F.lit(turn)), F.col("a").alias("b"), F.col("own").alias("led"))).alias("lead"), F.min("own").alias("low"), F.max("own").alias("high"))
-        pairs = at.join(leader.where("low <> high").select("bucket", "lead.b", "lead.led"), "bucket").where("own <> led").select("a", "b").distinct()
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that reach the similarity."""
         pairs = written(pairs, "pairs")
-        if turn and pairs.isEmpty():
-            break
-        leaders = bags.join(pairs.select(F.col("b").alias("words")), "words", "left_semi")
-        links = (
-            pairs.join(bags.select(F.col("words").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .join(leaders.select(F.col("words").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .mapInArrow(verify, "a long, b long")
-        )
-        links = written(links, "near-copies")
-        if turn and links.isEmpty():
-            break
-        classes = components(links if classes is None else classes.union(links))
+        second = bags.join(pairs.select(F.col("b").alias("words")), "words", "left_semi")
+        both = pairs.join(bags.select(F.col("words").alias("a"), F.col("bag").alias("bag_a")), "a").join(second.select(F.col("words").alias("b"), F.col("bag").alias("bag_b")), "b")
+        return written(both.mapInArrow(verify, "a long, b long"), "near-copies")
+
+    first = alike(led.groupBy("a").agg(F.min(F.col("leaders")[0]).alias("b")).where("a <> b"))
+    pairs = led.select("a", F.explode(F.array_distinct("leaders")).alias("b")).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(first.select(F.col("a").alias(end), F.col("b").alias(f"above_{end}")), end, "left")
+    joined = F.coalesce("above_a", "a") == F.coalesce("above_b", "b")
+    second = alike(pairs.where(~joined & ~F.col("above_b").eqNullSafe(F.col("a"))).select("a", "b"))
+    classes = components(first.union(second))
     named = signed.join(classes, signed["words"] == classes["node"], "left").select("doc_id", F.coalesce("component", "words").alias("class"))
     sizes = named.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return named.join(sizes, "class").select("doc_id", "class_id", "class_size")
