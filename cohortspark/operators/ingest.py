@@ -177,6 +177,7 @@ class Resolution:
     cell_counts: DataFrame
     rejected: DataFrame
     decisions: DataFrame
+    sample_lines: DataFrame
 
 
 def _subject_rules_ok(d: str) -> Column:
@@ -192,6 +193,7 @@ def resolve(
     store: dict[str, DataFrame] | None = None,
     decided: DataFrame | None = None,
     materialize=None,
+    sample_lines: DataFrame | None = None,
 ) -> Resolution:
     """Apply the load rules to distinct feed lines, starting from ``store``.
 
@@ -202,6 +204,9 @@ def resolve(
     defining line an earlier part of the same load already saw
     (``subject``, ``_def`` landing-order struct, ``_stored``), so a load
     split into landing batches decides exactly as one pass over all lines.
+    ``sample_lines`` (``sample_id``, ``_line`` landing-order struct) names the line
+    that each stored sample came from; earlier lines never give it counts, so a
+    feed loaded twice adds nothing.
     """
     store = store or {}
     has_store = bool(store)
@@ -291,26 +296,35 @@ def resolve(
     )
 
     # Every sample a line can attach counts to: new ones from their own line
-    # on, stored ones that have no counts yet from any line.
+    # on, stored ones that have no counts yet likewise, or from any line where
+    # their own is unknown.
     targets = firsts.select(
         "_sample",
         F.col(f"_s.{ORD}").alias("_sample_ord"),
         F.lit(False).alias("_old"),
         F.lit(False).alias("_had_counts"),
+        F.col(f"_s.{ORD}").alias("_from"),
     )
     if has_store:
+        ord_type = targets.schema["_sample_ord"].dataType
         with_counts = store["cell_counts"].select(F.col("sample_id").alias("_sample")).distinct().withColumn("_hc", F.lit(True))
         old = (
             store["samples"].select(F.col("sample_id").alias("_sample")).distinct()
             .join(with_counts, "_sample", "left")
-            .select(
+        )
+        if sample_lines is None:
+            old = old.withColumn("_line", F.lit(None).cast(ord_type))
+        else:
+            old = old.join(sample_lines.select(F.col("sample_id").alias("_sample"), "_line"), "_sample", "left")
+        targets = targets.unionByName(
+            old.select(
                 "_sample",
-                F.lit(None).cast(targets.schema["_sample_ord"].dataType).alias("_sample_ord"),
+                F.lit(None).cast(ord_type).alias("_sample_ord"),
                 F.lit(True).alias("_old"),
                 F.coalesce(F.col("_hc"), F.lit(False)).alias("_had_counts"),
+                F.col("_line").alias("_from"),
             )
         )
-        targets = targets.unionByName(old)
 
     # 4. Counts: first qualifying line at or after the sample's own line.
     t2 = tagged.join(targets, "_sample", "inner")
@@ -319,7 +333,7 @@ def resolve(
         & F.col("_time").isNotNull()
         & F.col("_counts_ok")
         & ~F.col("_had_counts")
-        & (F.col("_old") | (F.col(ORD) >= F.col("_sample_ord")))
+        & (F.col("_from").isNull() | (F.col(ORD) >= F.col("_from")))
     )
     count_struct = F.struct(ORD, *[F.col(f"_n_{c}").alias(c) for c in PANEL])
     counts_first = t2.where(qualifies).groupBy("_sample").agg(F.min(count_struct).alias("_c"))
@@ -364,7 +378,8 @@ def resolve(
             F.col("_project").alias("project"),
         )
     )
-    return Resolution(projects, conditions, treatments, subjects, samples, cell_counts, rejected, decisions)
+    own_lines = firsts.select(F.col("_sample").alias("sample_id"), F.col(f"_s.{ORD}").alias("_line"))
+    return Resolution(projects, conditions, treatments, subjects, samples, cell_counts, rejected, decisions, own_lines)
 
 
 def rejected_reason_counts(rejected: DataFrame) -> DataFrame:

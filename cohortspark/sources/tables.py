@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cohortspark.schema import FEED_FIELDS, FEED_META, FEED_SCHEMA, FEED_TABLE, STORE_SCHEMAS, STORE_TABLES
 
@@ -68,33 +69,44 @@ def bind_feed(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed_file: str | None = None) -> DataFrame:
-    """Read delivered header CSV files by column name, every field as a string.
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read delivered header CSV files, every field as a string.
 
-    ``feed_file`` and ``line_no`` identify each line (file name and 1-based
-    data-line number within the file); ``received_at`` is the file's
-    modification time.  Line numbers follow each file's byte order: the
-    split's start offset, then the row's position within its split.
+    Each file's fields are bound by its own header, so files may order their
+    columns differently; an empty or missing field is ``''`` and a column that
+    a file lacks is NULL.  ``feed_file`` and ``line_no`` identify each line (file
+    name and 1-based data-line number within the file); ``received_at`` is the
+    file's modification time.  A large file is read and numbered in many tasks:
+    only the row counts of its splits are put in order.
     """
-    from pyspark.sql.window import Window
-
-    raw = (
-        spark.read.option("header", True)
+    start = F.col("_metadata.file_block_start")
+    width = spark.read.text(path).where(start == 0).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    cells = [f"c{n}" for n in range(width)]
+    rows = (
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
         .csv(path)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("feed_file"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            start.alias("_split"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.array(*cells).alias("_cells"),
+        )
     )
-    fields = [F.col(f"`{c}`").cast("string").alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in FEED_FIELDS]
-    staged = raw.select(
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *fields,
-    )
-    w = Window.partitionBy("_file").orderBy("_block", "_pos")
-    out = staged.withColumn("line_no", F.row_number().over(w).cast("long")).withColumn(
-        "feed_file", F.lit(feed_file) if feed_file else F.col("_file")
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        rows.groupBy("_path", "_split")
+        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"), F.min_by("_cells", "_pos").alias("_top"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        .withColumn("_header", F.first("_top").over(Window.partitionBy("_path").orderBy("_split")))
+        .select("_path", "_split", "_first", "_before", F.transform("_header", F.trim).alias("_header"))
     )
-    return bind_feed(out.drop("_file", "_block", "_pos"))
+    lines = rows.join(splits, ["_path", "_split"]).withColumn("line_no", F.col("_pos") - F.col("_first") + F.col("_before"))
+
+    def field(name: str) -> Column:
+        at = F.array_position("_header", F.lit(name))
+        return F.when(at > 0, F.coalesce(F.get("_cells", (at - 1).cast("int")), F.lit(""))).alias(name)
+
+    return bind_feed(lines.where("line_no > 0").select("feed_file", "line_no", "received_at", *[field(c) for c in FEED_FIELDS]))

@@ -11,7 +11,7 @@ from cohortspark.operators import ingest
 from cohortspark.plans import load_jobs
 from cohortspark.schema import FEED_SCHEMA, STORE_TABLES
 from cohortspark.sources.store import Store
-from cohortspark.sources.tables import read_feed
+from cohortspark.sources.tables import read_feed, read_feed_csv
 from cohortspark.streaming.arrival import arrival_by_day
 from cohortspark.streaming.ingest_stream import stream_ingest
 from fixtures import T0, feed_rows
@@ -155,3 +155,48 @@ def test_arrival_days_are_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     stored = spark.read.parquet(landing).selectExpr("date_format(min(received_at), 'yyyy-MM-dd')").first()[0]
     assert {str(r["landing_day"]) for r in rows} == {stored}
+
+
+def test_reload_adds_no_counts_from_lines_before_the_sample(spark):
+    # Made up for the test: good counts on a line of unknown sample type, then the sample itself with a bad count.
+    lines = [("P", "melanoma", "50", "M", "yes", "s1", "BLOOD", "0", "10"), ("P", "melanoma", "50", "M", "yes", "s1", "PBMC", "0", "x")]
+    feed = spark.createDataFrame(feed_rows(lines), FEED_SCHEMA)
+    store = Store(spark, tempfile.mkdtemp())
+    first = {r[0]: r["rows_added"] for r in load_jobs.incremental_load(spark, feed, store).collect()}
+    assert (first["samples"], first["cell_counts"]) == (1, 0)
+    assert all(r["rows_added"] == 0 for r in load_jobs.incremental_load(spark, feed, store).collect())
+
+
+def test_csv_files_with_different_column_orders(spark):
+    # Two deliveries made up for the test; the second lists its columns backwards and ends with a short line.
+    folder = tempfile.mkdtemp()
+    names = ["project", "condition", "treatment", "subject", "age", "sex", "response", "sample", "sample_type",
+             "time_from_treatment_start", "b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte"]
+    one = ['"north, upper"', "melanoma", "miraclib", "P", "50", "M", "yes", "s1", "PBMC", "0", "1", "2", "3", "4", "5"]
+    two = ["south", "healthy", "miraclib", "Q", "", "F", "", "s2", "WB", "7", "6", "7", "8", "9", "10"]
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("\n".join(map(",".join, [names, one])) + "\n")
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write("\n".join(map(",".join, [names[::-1], two[::-1], ["11", "12"]])) + "\n")
+    read = {(r.feed_file, r.line_no): r for r in read_feed_csv(spark, folder).collect()}
+    assert sorted(read) == [("a.csv", 1), ("b.csv", 1), ("b.csv", 2)]
+    assert [read["b.csv", 1][n] for n in names] == two
+    assert (read["b.csv", 2].monocyte, read["b.csv", 2].nk_cell, read["b.csv", 2].subject) == ("11", "12", "")
+    root = tempfile.mkdtemp()
+    load_jobs.load_csv_files(spark, folder, root)
+    stored = snapshot(Store(spark, root))
+    assert stored["cell_counts"] == [("s1", 1, 2, 3, 4, 5), ("s2", 6, 7, 8, 9, 10)]
+    assert stored["projects"] == [("",), ("north, upper",), ("south",)]
+
+
+def test_csv_lines_are_numbered_across_splits(spark):
+    folder = tempfile.mkdtemp()
+    with open(f"{folder}/long.csv", "w") as f:
+        f.write("subject,sample\n" + "".join(f"p{n},s{n}\n" for n in range(1, 3001)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_feed_csv(spark, folder).select("line_no", "sample", "project").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.line_no, r.sample, r.project) for r in rows) == [(n, f"s{n}", None) for n in range(1, 3001)]
