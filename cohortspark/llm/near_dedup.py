@@ -7,18 +7,22 @@ similarity.  Documents that agree in a whole band become candidates, and each
 candidate pair is checked on the full shingle weights.
 
 Texts with the same words are one node from the start, so groups of exact
-copies cost nothing.  Within a bucket every node is compared with four leaders,
-not with all others.  A first pass compares each node with one leader only; the
-second leaves out the pairs which that has already joined.
+copies cost nothing.  A first pass compares each node with one leader only: the
+node of its buckets that shares buckets with most others, which in a group of
+edited copies is their original.  The next passes compare nodes that are still
+apart with a member of the largest class of each of their buckets.  The last one
+checks every other candidate pair whose ends are not in one class yet, so no
+candidate is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm import text_arrays as ta
@@ -27,9 +31,8 @@ from cohortspark.llm.components import components, written
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
-#: A bucket's leaders are the nodes whose hashes are smallest after XOR with these
-#: values: the lowest, the highest, and two from between.
-FLIPS = (0, -1, 0x2D358DCCAA6C78A5, ~0x2D358DCCAA6C78A5)
+#: Passes that compare nodes with one member of each bucket's largest class, before all other candidates.
+PASSES = 2
 #: Counters of document frequency; a shingle's counter is the top of its 32-bit hash.
 COUNTER_BITS = 20
 #: How much more a shingle of one document weighs than one of all documents.
@@ -156,19 +159,32 @@ def _bag_rows(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(bag, "words long, bag binary")
 
 
+@lru_cache(maxsize=4096)
+def _counted(bag: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.frombuffer(bag, np.uint32), return_counts=True)
+
+
 def weighted_jaccard(a: bytes, b: bytes, weights: np.ndarray) -> float:
     """Similarity of two bags of 32-bit shingle hashes.
 
     It is that of the weighted bags, or that of the plain shingle sets where
     this is higher, so that no weighting hides a plain near copy.
     """
-    (x, m), (y, n) = (np.unique(np.frombuffer(v, np.uint32), return_counts=True) for v in (a, b))
-    both, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    (x, m), (y, n) = _counted(a), _counted(b)
+    if not len(x) or not len(y):
+        return float(len(x) == len(y))
+    j = np.minimum(np.searchsorted(y, x), len(y) - 1)
+    i = y[j] == x
+    both, j = x[i], j[i]
     shift = 32 - COUNTER_BITS
     shared = float((np.minimum(m[i], n[j]) * weights[both >> shift]).sum())
     total = float((m * weights[x >> shift]).sum() + (n * weights[y >> shift]).sum()) - shared
     plain = len(both) / max(len(x) + len(y) - len(both), 1)
-    return max(plain, shared / total) if total else 1.0
+    return max(plain, shared / total)
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -185,10 +201,10 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     signed = written(signatures(docs, weights), "signatures")
     nodes = signed.groupBy("words").agg(F.min("doc_id").alias("doc_id"), F.max("bands").alias("bands"))
     places = nodes.select(F.col("words").alias("a"), "doc_id", F.posexplode("bands").alias("n", "band")).withColumn("bucket", F.xxhash64("n", "band"))
-    lead = [F.min(F.col("a").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip)) for flip in FLIPS]
-    leaders = places.groupBy("bucket").agg(F.array(*lead).alias("leaders")).where(F.col("leaders")[0] != F.col("leaders")[1])
-    led = written(places.join(leaders, "bucket").select("a", "doc_id", "leaders"), "led")
-    bags = written(_bag_rows(docs.join(led.select("doc_id").distinct(), "doc_id", "left_semi")).groupBy("words").agg(F.first("bag").alias("bag")), "bags")
+    sizes = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    near = F.sum("size").over(Window.partitionBy("a"))  # a node has BANDS places at most
+    shared = written(places.join(sizes, "bucket").select("a", "doc_id", "bucket", near.alias("near")), "shared")
+    bags = written(_bag_rows(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")).groupBy("words").agg(F.first("bag").alias("bag")), "bags")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,18 +213,23 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     def alike(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that reach the similarity."""
-        pairs = written(pairs, "pairs")
         second = bags.join(pairs.select(F.col("b").alias("words")), "words", "left_semi")
         both = pairs.join(bags.select(F.col("words").alias("a"), F.col("bag").alias("bag_a")), "a").join(second.select(F.col("words").alias("b"), F.col("bag").alias("bag_b")), "b")
         return written(both.mapInArrow(verify, "a long, b long"), "near-copies")
 
-    first = alike(led.groupBy("a").agg(F.min(F.col("leaders")[0]).alias("b")).where("a <> b"))
-    pairs = led.select("a", F.explode(F.array_distinct("leaders")).alias("b")).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(first.select(F.col("a").alias(end), F.col("b").alias(f"above_{end}")), end, "left")
-    joined = F.coalesce("above_a", "a") == F.coalesce("above_b", "b")
-    second = alike(pairs.where(~joined & ~F.col("above_b").eqNullSafe(F.col("a"))).select("a", "b"))
-    classes = components(first.union(second))
+    leaders = shared.groupBy("bucket").agg(F.max(F.struct("near", "a")).alias("leader"))
+    led = written(shared.join(leaders, "bucket").groupBy("a").agg(F.max("leader")["a"].alias("b")).where("a <> b"), "led")
+    links, done = alike(led), led
+    for n in range(PASSES + 1):
+        members = written(shared.join(components(links), shared["a"] == F.col("node"), "left").select("a", "bucket", F.coalesce("component", "a").alias("class")), "members")
+        by_class = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("a", F.lit(n)), "a"))["a"].alias("leader"))
+        largest = by_class.groupBy("bucket").agg(F.max(F.struct("n", "class", "leader")).alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+        # Only nodes outside a bucket's largest class can have a candidate in another class.
+        apart = members.join(largest, "bucket").where(F.col("class") != F.col("largest")["class"]).select("bucket", F.col("a").alias("b"), F.col("class").alias("other"), F.col("largest")["leader"].alias("leader"))
+        pairs = apart.select(F.col("leader").alias("a"), "b") if n < PASSES else members.join(apart, "bucket").where("class <> other").select("a", "b")
+        pairs = written(_ordered(pairs).distinct().join(_ordered(done), ["a", "b"], "left_anti"), "pairs")
+        links, done = links.union(alike(pairs)), done.union(pairs)
+    classes = components(links)
     named = signed.join(classes, signed["words"] == classes["node"], "left").select("doc_id", F.coalesce("component", "words").alias("class"))
     sizes = named.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return named.join(sizes, "class").select("doc_id", "class_id", "class_size")

@@ -82,6 +82,19 @@ def test_near_copies(spark):
     assert found == expected
 
 
+def test_near_copies_alike_only_to_their_original(spark):
+    rng = random.Random(8)
+    original = [f"w{rng.randint(0, 9999)}" for _ in range(200)]
+    texts = [" ".join(original)]
+    for _ in range(2000):
+        copy = list(original)
+        for k in rng.sample(range(200), 4):
+            copy[k] = f"n{rng.randint(0, 10**6)}"
+        texts.append(" ".join(copy))
+    sizes = [r["class_size"] for r in near_dedup.near_copies(table(spark, texts)).collect()]
+    assert max(sizes) >= 0.99 * len(texts)
+
+
 def test_personal_data_is_replaced_in_its_format(spark):
     text = 'Call +1 (482) 555-7163, pay 4111111111111111, ann.lee7@mail.example.com, 10.20.30.40, 1984-02-29, 123-45-6789, token = "59b79a44c83160ff605d".'
     clean = "Version 2.0 of 1999, item 4111111111111112, 300.1.1.1 and 2023-02-30."
