@@ -37,5 +37,12 @@ def test_later_runs_go(spark):
         assert {r["doc_id"]: tuple(r)[1:] for r in found} == expected(rows, run)
 
 
+def test_long_paragraphs_go_however_few_their_lines(spark):
+    long, half, short = (" ".join(f"{c}{n}" for n in range(size)) for c, size in (("a", 51), ("b", 26), ("c", 50)))
+    texts = [f"one\n{long}\ntwo\n{half}\n{half} x\nthree\n{short}", f"{short}\nfour\n{long}\nfive\n{half}\n{half} x", f"{half}\nsix\n{long}"]
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: texts[0], 1: f"{short}\nfour\nfive", 2: f"{half}\nsix"}
+
+
 def test_no_documents(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
