@@ -115,8 +115,17 @@ def _card(m: re.Match, p: Permutation, step: int) -> str | None:
     return re.sub(r"\d", lambda _: next(new), m["card"])
 
 
-def _phone(m: re.Match, p: Permutation, step: int) -> str:
-    return m["country"] + _characters(m["phone"], p, b"phone", step)
+def _phone(m: re.Match, p: Permutation, step: int) -> str | None:
+    def kind(value: str) -> tuple[bool, bool]:
+        digits = re.sub(r"\D", "", value)
+        return digits[0] == "0", bool(re.fullmatch(r"[2-9]\d\d[2-9]\d{6}", digits))
+
+    if m["country"][:1] == "+" and len(re.sub(r"\D", "", m[0])) < 9:
+        return None
+    new = _characters(m["phone"], p, b"phone", step)
+    while kind(new) != kind(m["phone"]):
+        new = _characters(new, p, b"phone", step)
+    return m["country"] + new
 
 
 def _address(m: re.Match, p: Permutation, step: int) -> str | None:
@@ -140,18 +149,36 @@ def _security(m: re.Match, p: Permutation, step: int) -> str | None:
 
 
 def _date(m: re.Match, p: Permutation, step: int) -> str | None:
-    value = m["date"]
-    year_first = value[4] in "-/."
-    a, b, c = (int(x) for x in re.split("[-/.]", value))
-    try:
-        day = (date(a, b, c) if year_first else date(c, b, a)).toordinal()
-    except ValueError:
+    """Another date in the same order of parts: day first, or month first where day first is no date.
+
+    Whether the day is over 12, and whether day or month has one digit, stays,
+    so that the new date is read in the same order and with the same digits.
+    """
+    def kind(d: date) -> tuple[bool, bool]:
+        return d.day > 12, min(d.day, d.month) < 10
+
+    mark = m["m"] or m["n"]
+    parts = m["date"].split(mark)
+    for order in ("Ymd",) if len(parts[0]) == 4 else ("dmY", "mdY"):
+        at = dict(zip(order, map(int, parts)))
+        try:
+            old = date(at["Y"], at["m"], at["d"])
+            break
+        except ValueError:
+            pass
+    else:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    x = old.toordinal() - _FIRST_DAY
+    if not 0 <= x <= _LAST_DAY - _FIRST_DAY:
         return None
-    new = date.fromordinal(_FIRST_DAY + p.other(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, b"date", step))
-    mark = value[4] if year_first else value[2]
-    return new.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
+    while True:
+        x = p.other(x, _LAST_DAY - _FIRST_DAY + 1, b"date", step)
+        new = date.fromordinal(_FIRST_DAY + x)
+        if kind(new) == kind(old):
+            break
+    width = min(map(len, parts))
+    said = {"Y": str(new.year), "m": f"{new.month:0{width}}", "d": f"{new.day:0{width}}"}
+    return mark.join(said[c] for c in order)
 
 
 def _email(m: re.Match, p: Permutation, step: int) -> str:
@@ -162,17 +189,22 @@ def _secret(m: re.Match, p: Permutation, step: int) -> str:
     return m["lead"] + _characters(m["secret"], p, b"secret", step)
 
 
+# Country codes but 1, whose numbers have a pattern of their own.
+_COUNTRY = r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d"
+
 # Kind, a string or pattern without which a text has none, the pattern, and the new value.
 _KINDS: list[tuple[str, re.Pattern, re.Pattern, Callable]] = [
     ("email", re.compile("@"), re.compile(r"(?<![\w.+-])(?P<local>[\w+-]+(?:\.[\w+-]+)*)(?P<domain>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
     ("secret", re.compile("[=:]"), re.compile(r"(?P<lead>(?i:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_/+.-]{8,})"), _secret),
     ("secret", re.compile("A[KS]IA"), re.compile(r"\b(?P<lead>A[KS]IA)(?P<secret>[A-Z0-9]{16})\b"), _secret),
     ("phone", re.compile(r"\d{4}"), re.compile(r"(?<![\w+])(?P<country>\+1[ .-]?)(?P<phone>\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)"), _phone),
-    ("phone", re.compile(r"\)"), re.compile(r"(?<![\w+])(?P<country>)(?P<phone>\(\d{3}\) ?\d{3}-\d{4})(?!\d)"), _phone),
-    ("card", re.compile(r"\d{4}"), re.compile(r"(?<![\w.-])(?P<card>\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?![\w-]|\.\d)"), _card),
+    ("phone", re.compile(r"\)"), re.compile(r"(?<![\w+])(?P<country>)(?P<phone>\(\d{3}\)[ .-]?\d{3}[ .-]\d{4})(?!\d)"), _phone),
+    ("phone", re.compile(r"\d{4}"), re.compile(r"(?<![\w+])(?<!\d[.-])(?P<country>(?:1[ .-])?)(?P<phone>[2-9]\d\d(?P<gap>[ .-])[2-9]\d\d(?P=gap)\d{4})(?![\w-]|\.\d)"), _phone),
+    ("phone", re.compile(r"\+\d"), re.compile(rf"(?<![\w+])(?P<country>\+(?:{_COUNTRY})[ .-]?(?:\(0\)[ .-]?)?)(?P<phone>\(?\d(?:\)?[ .-]?\(?\d){{5,12}})(?!\d)"), _phone),
+    ("card", re.compile(r"\d{4}"), re.compile(r"(?<![\w.-])(?P<card>\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}(?P<amex>[ -])\d{6}(?P=amex)\d{5})(?![\w-]|\.\d)"), _card),
     ("ip", re.compile(r"\d\.\d"), re.compile(r"(?<![\w.])(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\w|\.\d)"), _address),
     ("ssn", re.compile(r"\d-\d"), re.compile(r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"), _security),
-    ("date", re.compile(r"\d{4}"), re.compile(r"(?<![\w./-])(?P<date>\d{4}(?P<m>[-/.])\d\d(?P=m)\d\d|\d\d(?P<n>[-/.])\d\d(?P=n)\d{4})(?![\w/-]|\.\d)"), _date),
+    ("date", re.compile(r"\d{4}"), re.compile(r"(?<![\w./-])(?P<date>\d{4}(?P<m>[-/.])\d\d?(?P=m)\d\d?|\d\d?(?P<n>[-/.])\d\d?(?P=n)\d{4})(?![\w/-]|\.\d)"), _date),
 ]
 KINDS = tuple(dict.fromkeys(k for k, *_ in _KINDS))
 _WORTH_A_LOOK = re.compile(r"[\d@=:]|AKIA|ASIA")

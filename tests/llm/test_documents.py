@@ -108,6 +108,20 @@ def test_personal_data_is_replaced_in_its_format(spark):
     assert pseudonyms.pseudonymise(rows[0]["text"], pseudonyms.Permutation(b"key"), -1)[0] == text
 
 
+@pytest.mark.parametrize("value", ["482-555-7163", "482.555.7163", "482 555 7163", "+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "3782 822463 10005", "3/14/1985", "12/31/1999", "1985-3-4", "5.11.2001"])
+def test_other_formats_are_replaced_and_map_back(value):
+    for key in range(30):
+        p = pseudonyms.Permutation(b"%d" % key)
+        new, counts = pseudonyms.pseudonymise(f"It is {value}.", p)
+        assert value not in new and sum(counts.values()) == 1
+        assert pseudonyms.pseudonymise(new, p, -1)[0] == f"It is {value}."
+
+
+@pytest.mark.parametrize("text", ["182-555-7163", "482-155-7163", "+44 2079", "3782 822463 10006", "13/31/1999", "2/30/1985"])
+def test_invalid_values_stay(text):
+    assert pseudonyms.pseudonymise(text, pseudonyms.Permutation(b"key")) == (text, {})
+
+
 def test_quality_counts_and_held_out_accuracy(spark, mid_dir):
     docs, labels = spark.read.parquet(f"{mid_dir}/documents.parquet"), spark.read.parquet(f"{mid_dir}/labels.parquet")
     model = quality.fit(docs, labels.where("doc_id % 2 = 0"))
