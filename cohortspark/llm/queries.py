@@ -1,4 +1,4 @@
-"""Corpus queries over the ``documents``, ``labels`` and ``pages`` tables.
+"""Corpus queries over the ``documents``, ``labels``, ``pages`` and ``embeddings`` tables.
 
 Each function takes (spark, tables_dir) and applies one operator with its
 production parameters to the whole table.
@@ -13,6 +13,7 @@ from cohortspark.llm import (
     exact_dedup,
     language_model,
     near_dedup,
+    neighbour_graph,
     packing,
     pseudonyms,
     quality,
@@ -88,3 +89,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_line_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without runs of lines that occur at an earlier place."""
     return repeated_lines.without_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors found for every fiftieth vector."""
+    return neighbour_graph.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
