@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.gee import Design, Term
@@ -55,6 +55,13 @@ def responder_design(
     )
 
 
+def slope_terms(rows: DataFrame) -> dict[str, Column]:
+    """The full design without intercept and project indicators, for models that eliminate these."""
+    terms = responder_design(rows, project=False).terms[1:]
+    first = min((t.level for t in terms if t.family == "sex"), default=None)
+    return {t.name: t.expr for t in terms if t.family != "sex" or t.level != first}
+
+
 def reduced_design() -> Design:
     """percentage ~ response."""
     return Design(response="percentage", terms=(Term("intercept", F.lit(1.0)), Term("response_yes", response_yes())))

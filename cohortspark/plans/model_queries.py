@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import round_half_even
 from cohortspark.operators import design as dsg
-from cohortspark.operators import diagnostics
+from cohortspark.operators import diagnostics, influence, prediction
 from cohortspark.operators.gee import fit_gee
 from cohortspark.operators.multitest import bh_adjust
-from cohortspark.plans.cohort_queries import cohort_percentages
+from cohortspark.plans.cohort_queries import cohort_percentages, wide_percentages
 from cohortspark.schema import PANEL
+from cohortspark.session import checkpoint_root, scratch_path
 
 
 def _long(spark: SparkSession, root: str) -> DataFrame:
@@ -330,3 +331,38 @@ def responder_comparison_by_project(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def gee_residual_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Skewness and kurtosis of each responder model's residuals, raw and centred within subjects."""
+    return diagnostics.residual_shape(wide_percentages(spark, root), _full_fit(spark, root).coefficients)
+
+
+def project_influence(spark: SparkSession, root: str) -> DataFrame:
+    """The key terms of each responder model without each project in turn, to see whether one site drives a finding."""
+    checkpoint_root(spark)
+    rows = wide_percentages(spark, root).where(F.col(f"{PANEL[0]}_pct").isNotNull() & F.col("sex").isNotNull() & F.col("age").isNotNull())
+    found = influence.without_each_level(rows, dsg.slope_terms(rows), {p: F.col(f"{p}_pct") for p in PANEL}, "subject_id", "project_id")
+    value = lambda term, column: F.max(F.when(F.col("term") == term, F.col(column)))
+    return found.where("level IS NOT NULL").groupBy(F.col("level").alias("project_id"), F.col("outcome").alias("population")).agg(
+        F.max("left_out_clusters").alias("left_out_subjects"),
+        value("response_yes", "coef").alias("coef_response"), value("response_yes", "p_value").alias("p_response"),
+        value("response_yes_time", "coef").alias("coef_resp_time"), value("response_yes_time", "p_value").alias("p_resp_time"),
+    )
+
+
+def response_prediction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each patient's chance to respond, from the baseline profile, by a model that never saw the patient's project.
+
+    Writes the predictions, every model's coefficients and the area under the
+    ROC curve as tables under ``out_dir``; returns the predictions.
+    """
+    out_dir = out_dir or scratch_path(spark, "response-prediction")
+    checkpoint_root(spark)
+    profiles = prediction.deal_projects(prediction.baseline_profiles(wide_percentages(spark, root))).checkpoint()
+    responds = F.col("response") == "yes"
+    models = prediction.fit_across_folds(profiles, responds)
+    scored = prediction.predict(profiles, models).select("subject_id", "project_id", "response", "fold", "probability")
+    scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    scored = spark.read.parquet(f"{out_dir}/predictions")
+    prediction.coefficient_table(profiles, models).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    prediction.roc_area(scored, "probability", responds).write.mode("overwrite").parquet(f"{out_dir}/roc_area")
+    return scored
