@@ -69,27 +69,35 @@ def bind_feed(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_csv(
+    spark: SparkSession, path: str, file_name: Column | None = None, landed: Column | None = None, line_breaks: bool = True,
+) -> DataFrame:
     """Read delivered header CSV files, every field as a string.
 
     Each file's fields are bound by its own header, so files may order their
     columns differently; an empty or missing field is ``''`` and a column that
     a file lacks is NULL.  ``feed_file`` and ``line_no`` identify each line (file
-    name and 1-based data-line number within the file); ``received_at`` is the
-    file's modification time.  A large file is read and numbered in many tasks:
-    only the row counts of its splits are put in order.
+    name and 1-based record number within the file); ``received_at`` is the
+    file's modification time.  Deliveries kept in folders such as
+    ``landed=.../name=...`` can give ``file_name`` and ``landed`` as
+    expressions over these.  Quoted fields may hold line breaks; then one task
+    reads a file.  Without ``line_breaks`` a large file is read and numbered
+    in many tasks: only the row counts of its splits are put in order.
     """
     start = F.col("_metadata.file_block_start")
-    width = spark.read.text(path).where(start == 0).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    texts = spark.read.text(path).where(start == 0).select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("place"))
+    tops = texts.groupBy("path").agg(F.min_by("value", "place").alias("top"))
+    width = tops.agg(F.max(F.size(F.split("top", ",")))).first()[0] or 1
     cells = [f"c{n}" for n in range(width)]
     rows = (
         spark.read.schema(", ".join(f"{c} string" for c in cells))
         .option("escape", '"')
+        .option("multiLine", line_breaks)
         .csv(path)
         .select(
             F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("feed_file"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
+            (F.col("_metadata.file_name") if file_name is None else file_name).alias("feed_file"),
+            (F.col("_metadata.file_modification_time") if landed is None else landed).alias("received_at"),
             start.alias("_split"),
             F.monotonically_increasing_id().alias("_pos"),
             F.array(*cells).alias("_cells"),

@@ -1,5 +1,6 @@
 """Store loads: deterministic rebuilds, idempotent reloads, invisible partial loads, streaming restarts."""
 
+import csv
 import datetime as dt
 import glob
 import os
@@ -72,10 +73,10 @@ FILES = [
 ]
 
 
-def _landing(spark, folder, files):
+def _landing(spark, folder, files, first_hour=0):
     os.makedirs(folder, exist_ok=True)
     rows = []
-    for k, lines in enumerate(files):
+    for k, lines in enumerate(files, first_hour):
         start = T0 + dt.timedelta(hours=k)
         part = feed_rows(lines, feed_file=f"site01_batch{k:05d}.csv", start=start)
         rows += part
@@ -137,7 +138,7 @@ def test_second_stream_on_a_store_with_earlier_loads(spark):
     _landing(spark, landing, FILES[:1])
     stream_ingest(spark, landing, stores[0], tempfile.mkdtemp())
     landing = tempfile.mkdtemp()
-    _landing(spark, landing, [FILES[2]])
+    _landing(spark, landing, [FILES[2]], first_hour=2)
     stream_ingest(spark, landing, stores[0], tempfile.mkdtemp())
     load_jobs.incremental_load(spark, spark.createDataFrame(rows[2], FEED_SCHEMA), stores[1])
     assert snapshot(stores[0]) == snapshot(stores[1])
@@ -196,7 +197,30 @@ def test_csv_lines_are_numbered_across_splits(spark):
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        rows = read_feed_csv(spark, folder).select("line_no", "sample", "project").collect()
+        rows = read_feed_csv(spark, folder, line_breaks=False).select("line_no", "sample", "project").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted((r.line_no, r.sample, r.project) for r in rows) == [(n, f"s{n}", None) for n in range(1, 3001)]
+
+
+def test_csv_text_survives_a_load(spark):
+    # Texts made up for the test: quotes, commas, backslashes, line breaks, outer spaces and Unicode in two column orders.
+    texts = [' a "quoted", name ', "back\\slash\\", 'two\nlines, "one" name', "carriage\r\nreturn", "mélanoma 雪 ", "\\\"", "''", "#x"]
+    names = ["project", "condition", "treatment", "subject", "age", "sex", "response", "sample", "sample_type",
+             "time_from_treatment_start", "b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte"]
+    folder = tempfile.mkdtemp()
+    for k, order in enumerate([names, names[::-1]]):
+        with open(f"{folder}/{k}.csv", "w", newline="") as f:
+            out = csv.writer(f, lineterminator="\n")
+            out.writerow(order)
+            for i, text in enumerate(texts):
+                row = dict.fromkeys(names, str(i)) | {"condition": text, "treatment": text[::-1], "subject": f"{text}{k}", "sample": f"{k}{text}"}
+                row |= {"age": "", "sex": "F", "response": "", "sample_type": "WB"}
+                out.writerow([row[n] for n in order])
+    root = tempfile.mkdtemp()
+    got = load_jobs.load_csv_into_new_store(spark, folder, root).collect()
+    assert {(r.sample_id, r.subject_id, r.condition_name, r.treatment_name, r.monocyte) for r in got} == {
+        (f"{k}{t}", f"{t}{k}", t, t[::-1], i) for k in range(2) for i, t in enumerate(texts)
+    }
+    assert len(got) == 2 * len(texts)
+    assert {r.table_name: r.row_count for r in spark.read.parquet(f"{root}/load_report").collect()}["skipped"] == 0
