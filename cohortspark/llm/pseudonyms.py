@@ -1,6 +1,6 @@
 """Personal data replaced by keyed pseudonyms of the same format.
 
-Card numbers (with a valid check digit), telephone numbers, dates, IPv4
+Card and bank account numbers (with valid check digits), telephone numbers, dates, IPv4
 addresses, social security numbers, e-mail addresses and secrets are each
 mapped to another valid value of their format by a keyed Feistel permutation.
 The map is one to one, so equal values stay equal in all documents and
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _ROUNDS = 8
+_PIECE = 128  # characters; half of their number of bits fits in one digest
 _ALPHABETS = (
     "0123456789",
     "abcdefghijklmnopqrstuvwxyz",
@@ -88,9 +89,22 @@ def _check_digit(digits: str) -> str:
 def _characters(value: str, p: Permutation, tweak: bytes, step: int) -> str:
     """Letters and digits permuted within their own alphabets; other characters stay.
 
-    A secret in lower-case hexadecimal stays one.
+    A secret in lower-case hexadecimal stays one.  A long value is permuted
+    piece by piece, each in a way that depends on its length and on all that
+    stands before the piece, so time grows with the length only.
     """
     own = [_HEX] * len(value) if tweak == b"secret" and re.fullmatch("[0-9a-f]+", value) else [_CLASS.get(c, "") for c in value]
+    if len(value) <= _PIECE:
+        return _permuted(value, own, p, tweak, step)
+    out, before = [], b"%d" % len(value)
+    for at in range(0, len(value), _PIECE):
+        old = value[at : at + _PIECE]
+        out.append(_permuted(old, own[at : at + _PIECE], p, tweak + before, step))
+        before = blake2b(before + (old if step > 0 else out[-1]).encode(), digest_size=16).digest()
+    return "".join(out)
+
+
+def _permuted(value: str, own: list[str], p: Permutation, tweak: bytes, step: int) -> str:
     x, size = 0, 1
     for c, a in zip(value, own):
         if a:
@@ -104,6 +118,19 @@ def _characters(value: str, p: Permutation, tweak: bytes, step: int) -> str:
     return "".join(reversed(out))
 
 
+def _account(m: re.Match, p: Permutation, step: int) -> str | None:
+    """An international bank account number with valid check digits: the country stays."""
+    def check(country: str, body: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in body + country + '00')) % 97:02}"
+
+    plain = m["iban"].replace(" ", "")
+    if not 15 <= len(plain) <= 34 or check(plain[:2], plain[4:]) != plain[2:4]:
+        return None
+    body = _characters(plain[4:], p, b"iban" + plain[:2].encode(), step)
+    new = iter(plain[:2] + check(plain[:2], body) + body)
+    return re.sub(r"\w", lambda _: next(new), m["iban"])
+
+
 def _card(m: re.Match, p: Permutation, step: int) -> str | None:
     digits = re.sub(r"\D", "", m["card"])
     if not 13 <= len(digits) <= 19 or _check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
@@ -197,6 +224,9 @@ _KINDS: list[tuple[str, re.Pattern, re.Pattern, Callable]] = [
     ("email", re.compile("@"), re.compile(r"(?<![\w.+-])(?P<local>[\w+-]+(?:\.[\w+-]+)*)(?P<domain>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
     ("secret", re.compile("[=:]"), re.compile(r"(?P<lead>(?i:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_/+.-]{8,})"), _secret),
     ("secret", re.compile("A[KS]IA"), re.compile(r"\b(?P<lead>A[KS]IA)(?P<secret>[A-Z0-9]{16})\b"), _secret),
+    ("secret", re.compile("(?i)bearer"), re.compile(r"\b(?P<lead>(?i:bearer)\s+)(?P<secret>(?=[A-Za-z_/+.-]*\d)[A-Za-z0-9_/+.-]{16,})"), _secret),
+    ("iban", re.compile(r"[A-Z]{2}\d\d"), re.compile(r"(?<!\w)(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"), _account),
+    ("phone", re.compile(r"\d{3}"), re.compile(r"(?<![\w+])(?<!\d[ .-])(?P<country>)(?P<phone>0\d{2,4} \d{3,4} \d{3,4})(?![\w-]|[ .]\d)"), _phone),
     ("phone", re.compile(r"\d{4}"), re.compile(r"(?<![\w+])(?P<country>\+1[ .-]?)(?P<phone>\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)"), _phone),
     ("phone", re.compile(r"\)"), re.compile(r"(?<![\w+])(?P<country>)(?P<phone>\(\d{3}\)[ .-]?\d{3}[ .-]\d{4})(?!\d)"), _phone),
     ("phone", re.compile(r"\d{4}"), re.compile(r"(?<![\w+])(?<!\d[.-])(?P<country>(?:1[ .-])?)(?P<phone>[2-9]\d\d(?P<gap>[ .-])[2-9]\d\d(?P=gap)\d{4})(?![\w-]|\.\d)"), _phone),
