@@ -20,6 +20,9 @@ from pyspark.sql.window import Window
 
 from cohortspark.session import checkpoint_root
 
+_SKETCH_ACCURACY = 10_000  # a sketch's ranks are right within n / accuracy
+_BRACKET = 5 / _SKETCH_ACCURACY
+_FEW = 2 * _SKETCH_ACCURACY
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -104,30 +107,37 @@ def exact_quantiles(
     uses rank n·p + 0.5 clamped to 1..n.  NULL values are ignored.  Returns
     one row per group that has at least one non-NULL value: the group
     columns, ``n_col`` and one column per entry of ``probs``.
+
+    Nothing is sorted as a whole.  A quantile sketch first gives each
+    quantile a lower and an upper bound; a second pass counts the values
+    below and orders only those between the bounds, about a thousandth.
     """
-    vals = df.where(F.col(value_col).isNotNull()).select(
-        *group_cols,
-        F.col(value_col).cast("double").alias("_x"),
-        F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tb"),
+    checkpoint_root(df.sparkSession)
+    keys = [*group_cols, "_all"]
+    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.lit(0).alias("_all"), F.col(value_col).cast("double").alias("_x")).checkpoint()
+    around = [min(1.0, max(0.0, p + side * _BRACKET)) for p in probs.values() for side in (-1, 1)]
+    bounds = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", around, _SKETCH_ACCURACY).alias("_bounds"))
+    # In a group of few values a bound could miss the next rank, so all its values count as near.
+    whole = F.array(F.lit(float("-inf")), F.lit(float("inf")))
+    within = F.array(*(F.when(F.col("_n") < _FEW, whole).otherwise(F.slice("_bounds", 2 * i + 1, 2)) for i in range(len(probs))))
+    near = _null_safe_join(vals, bounds, keys).select(
+        *keys, "_n", "_x", F.posexplode(within).alias("_i", "_b")
     )
-    r = ranked(vals, group_cols, ["_x", "_tb"], size_col="_n")
-    positions = {name: _rank_position(F.col("_n"), p, rule) for name, p in probs.items()}
-    wanted = None
-    for name, h in positions.items():
-        hit = (F.col("_rank") == F.floor(h)) | (F.col("_rank") == F.ceil(h))
-        wanted = hit if wanted is None else wanted | hit
-    picked = r.where(wanted)
-    aggs = [F.max("_n").alias("_n")]
-    for name, h in positions.items():
-        aggs.append(F.max(F.when(F.col("_rank") == F.floor(h), F.col("_x"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_rank") == F.ceil(h), F.col("_x"))).alias(f"_{name}_hi"))
-    g = picked.groupBy(*group_cols).agg(*aggs)
-    cols = [*group_cols, F.col("_n").alias(n_col)]
-    for name, h in positions.items():
-        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+    # Values below the lower bound count as one NULL value, which sorts first.
+    near = near.where(F.col("_x") <= F.col("_b")[1]).withColumn("_x", F.when(F.col("_x") >= F.col("_b")[0], F.col("_x")))
+    near = near.groupBy(*keys, "_n", "_i", "_x").agg(F.count(F.lit(1)).alias("_count"))
+    upto = F.sum("_count").over(Window.partitionBy(*keys, "_i").orderBy("_x"))
+    near = near.withColumn("_last", upto).withColumn("_first", F.col("_last") - F.col("_count") + 1)
+
+    cols, aggs = [*group_cols, F.col("_n").alias(n_col)], []
+    for i, (name, p) in enumerate(probs.items()):
+        h = _rank_position(F.col("_n"), p, rule)
+        for end, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            aggs.append(F.max(F.when((F.col("_i") == i) & rank.between(F.col("_first"), F.col("_last")), F.col("_x"))).alias(f"_{name}_{end}"))
+        found = lambda end, name=name: F.coalesce(f"_{name}_{end}", F.raise_error(F.lit(f"the sketch missed quantile {name}")).cast("double"))
         frac = h - F.floor(h)
-        cols.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    return g.select(*cols)
+        cols.append(F.when(frac == 0, found("lo")).otherwise(found("lo") + frac * (found("hi") - found("lo"))).alias(name))
+    return near.groupBy(*keys, "_n").agg(*aggs).select(*cols)
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:

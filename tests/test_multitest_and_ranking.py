@@ -78,3 +78,24 @@ def test_exact_median_and_box_quartiles(spark):
         inside = x[(x >= lo) & (x <= hi)]
         assert r["whisker_low"] == pytest.approx(inside.min()) and r["whisker_high"] == pytest.approx(inside.max())
         assert r["n_outliers"] == int(((x < lo) | (x > hi)).sum())
+
+
+@pytest.mark.parametrize("rule", ["linear", "box"])
+def test_quantiles_of_large_and_odd_groups(spark, rule):
+    """A large group, one with many equal values, tiny ones, and a NULL group; against sorted arrays."""
+    rng = np.random.default_rng(4)
+    groups = {"large": rng.normal(size=60_000), "ties": np.repeat([1.0, 2.0, 3.0], [20_000, 15_000, 5_000]), "one": np.array([4.0]), "two": np.array([1.0, -2.0]), None: np.arange(7.0)}
+    frame = pd.DataFrame({"g": np.repeat(np.array(list(groups), object), [len(v) for v in groups.values()]), "x": np.concatenate(list(groups.values()))})
+    df = spark.createDataFrame(frame, "g string, x double").union(spark.createDataFrame([("none", None), ("one", None)], "g string, x double")).repartition(9)
+    probs = {"start": 0.0, "low": 0.25, "mid": 0.5, "high": 0.999, "end": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", probs, rule).collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        n, ordered = len(values), np.sort(values)
+        for name, p in probs.items():
+            h = (n - 1) * p + 1 if rule == "linear" else min(max(n * p + 0.5, 1), n)
+            want = np.interp(h, np.arange(1, n + 1), ordered)
+            assert got[g][name] == pytest.approx(want, rel=1e-12, abs=1e-12)
+        assert got[g].n == n
+    whole = exact_quantiles(df, [], "x", {"mid": 0.5}).first()
+    assert whole.mid == pytest.approx(np.median(frame.x))
