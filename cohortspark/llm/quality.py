@@ -207,35 +207,60 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
                 )
 
     table = rows.mapInArrow(encode, "doc_id long, quality int, codes binary, shares binary").toArrow().sort_by("doc_id")
-    return _fit(
-        [np.frombuffer(x, np.uint32) for x in table["codes"].to_pylist()],
-        [np.frombuffer(x, np.float32) for x in table["shares"].to_pylist()],
-        1.0 - np.array(table["quality"].to_pylist(), float).clip(0, 1),
-    )
+    low = 1.0 - np.array(table["quality"].to_pylist(), float).clip(0, 1)
+    code, share = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in table[c])]) for c, kind in (("codes", np.uint32), ("shares", np.float32)))
+    sizes = np.array([x.as_buffer().size // 4 for x in table["codes"]], int)
+    del table  # the driver holds one copy of the features
+    return _fit(code, share, sizes, low)
+
+
+def _sums(values: np.ndarray, starts: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the runs of ``values`` that begin at ``starts``, put in the places ``at``."""
+    out = np.zeros(size)
+    if len(starts):
+        out[at] = np.add.reduceat(values, starts)
+    return out
 
 
-def _fit(codes: list[np.ndarray], shares: list[np.ndarray], low: np.ndarray, steps: int = 80, rate: float = 1.0) -> QualityModel:
+def _fit(code: np.ndarray, share: np.ndarray, sizes: np.ndarray, low: np.ndarray, steps: int = 80, rate: float = 1.0) -> QualityModel:
+    """The model of texts given by ``sizes`` features each.
+
+    Features are held twice, by text and by code, in four-byte numbers: both
+    directions are then sums over runs, without an array of places.
+    """
     size = (1 << WORD_BITS) + (1 << CHAR_BITS)
     held = np.arange(len(low)) % 5 == 4
     if len(low) < 20 or len(set(low[~held])) < 2 or len(set(low[held])) < 2:
         return QualityModel(np.zeros(size, np.float32), 0.0, 0.0, -50.0)
-    row = np.repeat(np.arange(len(low)), [len(c) for c in codes])
-    code, share = np.concatenate(codes).astype(np.int64), np.concatenate(shares).astype(float)
-    used = ~held[row]
-    r, c, x = row[used], code[used], share[used]
+    filled = np.flatnonzero(sizes)
+    starts = np.cumsum(sizes)[filled] - sizes[filled]
+    order = np.argsort(code, kind="stable").astype(np.uint32)
+    row, share_by_code = np.repeat(np.arange(len(low), dtype=np.uint32), sizes)[order], share[order]
+    by_code = code[order]
+    del order
+    runs = np.flatnonzero(np.append(True, by_code[1:] != by_code[:-1])[: len(by_code)])
+    codes = by_code[runs]
+    del by_code
+
+    def scores(weights: np.ndarray) -> np.ndarray:
+        each = weights[code]
+        each *= share
+        return _sums(each, starts, filled, len(low))
+
     weights, bias = np.zeros(size), 0.0
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     balance = np.where(low == 1, 0.5 / low[~held].mean(), 0.5 / (1 - low[~held].mean())) * ~held / (~held).sum()
     for step in range(1, steps + 1):
-        score = np.bincount(r, weights[c] * x, len(low)) + bias
-        miss = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - low) * balance
-        slope = np.append(np.bincount(c, miss[r] * x, size) + 1e-7 * weights, miss.sum())
+        miss = (1 / (1 + np.exp(-np.clip(scores(weights) + bias, -50, 50))) - low) * balance
+        each = miss[row]
+        each *= share_by_code
+        slope = np.append(_sums(each, runs, codes, size) + 1e-7 * weights, miss.sum())
+        del each
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         weights, bias = weights - move[:-1], bias - 0.1 * move[-1]
-    score = (np.bincount(row, weights[code] * share, len(low)) + bias)[held]
-    return QualityModel(weights.astype(np.float32), float(bias), *_calibrate(score, low[held]))
+    return QualityModel(weights.astype(np.float32), float(bias), *_calibrate((scores(weights) + bias)[held], low[held]))
 
 
 def _calibrate(score: np.ndarray, low: np.ndarray) -> tuple[float, float]:
