@@ -136,6 +136,8 @@ class _Forms:
         self.Jn = {n: np.zeros((dim, dim)) for n in self.sizes}
         self.E = np.zeros((dim, dim)) if ar1 else None
         self.L = np.zeros((dim, dim)) if ar1 else None
+        # Σ of each cluster's mean lag-1 product (twice) and mean square, over clusters of two rows or more.
+        self.mean_lag, self.mean_square = np.zeros((dim, dim)), np.zeros((dim, dim))
         self.clusters_by_n = {n: 0 for n in self.sizes}
         self.a_total = np.zeros(q)
         tri = _tri(q)
@@ -145,27 +147,29 @@ class _Forms:
             self.clusters_by_n[n] += c
             a = np.array([r[f"a_{i}"] for i in range(q)], dtype=float)
             self.a_total += a
-            blocks = [(self.I, "A", a, n * c), (self.Jn[n], "J", a * n, n * n * c)]
+            blocks = [(self.I, "A", a, n * c, 1.0), (self.Jn[n], "J", a * n, n * n * c, 1.0)]
             if ar1:
                 e = np.array([r[f"e_{i}"] for i in range(q)], dtype=float)
                 lv = np.array([r[f"l_{i}"] for i in range(q)], dtype=float)
-                blocks += [(self.E, "E", e, 2 * c), (self.L, "L", lv, 2 * (n - 1) * c)]
-            for mat, name, de, ee in blocks:
+                lag = ("L", lv, 2 * (n - 1) * c)
+                blocks += [(self.E, "E", e, 2 * c, 1.0), (self.L, *lag, 1.0)]
+                if n > 1:
+                    blocks += [(self.mean_lag, *lag, 1 / (n - 1)), (self.mean_square, "A", a, n * c, 1 / n)]
+            for mat, name, de, ee, share in blocks:
                 for i, j in tri:
-                    val = r[f"{name}_{i}_{j}"]
+                    val = r[f"{name}_{i}_{j}"] * share
                     mat[i, j] += val
                     if i != j:
                         mat[j, i] += val
                 if r["_level"] is not None:
                     k = self.lindex[r["_level"]]
-                    mat[:q, k] += de
-                    mat[k, :q] += de
-                    mat[k, k] += ee
+                    mat[:q, k] += de * share
+                    mat[k, :q] += de * share
+                    mat[k, k] += ee * share
         self.J = sum(self.Jn.values()) if self.sizes else np.zeros((dim, dim))
         self.n_obs = int(sum(n * c for n, c in self.clusters_by_n.items()))
         self.n_clusters = int(sum(self.clusters_by_n.values()))
         self.n_pairs = int(sum(c * n * (n - 1) // 2 for n, c in self.clusters_by_n.items()))
-        self.n_lag1 = int(sum(c * (n - 1) for n, c in self.clusters_by_n.items()))
 
     def weighted(self, structure: str, dep: float) -> np.ndarray:
         if structure == "independence" or dep == 0.0:
@@ -268,10 +272,9 @@ def _fit_group(forms: _Forms, names: list[str], families: dict[int, tuple[str, s
             lower = -1.0 / (max_n - 1) if max_n > 1 else -1.0
             new = min(max(new, lower + 1e-9), 1.0 - 1e-9)
         else:
-            lag = 0.5 * float(v @ forms.L @ v)
-            denom = forms.n_lag1 - p
-            new = lag / (scale * denom) if denom > 0 and scale > 0 else 0.0
-            new = min(max(new, 0.0), 0.999)
+            square = float(v @ forms.mean_square @ v)
+            new = 0.5 * float(v @ forms.mean_lag @ v) / square if square > 0 else 0.0
+            new = min(max(new, -0.999), 0.999)
         if abs(new - dep) < tol:
             dep = new
             break

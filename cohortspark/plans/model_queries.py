@@ -268,7 +268,7 @@ def working_correlation_table(spark: SparkSession, long: DataFrame, visits: int
             rows.append(("independence", i, j, 1.0 if i == j else 0.0))
             rho = deps["exchangeable"]
             rows.append(("exchangeable", i, j, 1.0 if i == j else rho))
-            alpha = deps["ar1"]
+            alpha = max(deps["ar1"], 0.0) if deps["ar1"] is not None else None
             rows.append(("ar1", i, j, 1.0 if i == j else (alpha ** abs(i - j) if alpha is not None else None)))
     return spark.createDataFrame(rows, "structure string, i bigint, j bigint, corr double")
 

@@ -70,9 +70,8 @@ def fit(df: pd.DataFrame, names, X, structure: str = "exchangeable", order=("tim
             P = sum(len(g) * (len(g) - 1) / 2 for g in groups)
             new = s / (phi * (P - p))
         else:
-            s = sum((r[g][1:] * r[g][:-1]).sum() for g in groups)
-            P = sum(len(g) - 1 for g in groups)
-            new = min(max(s / (phi * (P - p)), 0.0), 0.999)
+            pairs = [g for g in groups if len(g) > 1]
+            new = sum((r[g][1:] * r[g][:-1]).mean() for g in pairs) / sum((r[g] ** 2).mean() for g in pairs)
         if abs(new - dep) < 1e-13:
             dep = new
             break

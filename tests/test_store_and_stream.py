@@ -203,6 +203,28 @@ def test_csv_lines_are_numbered_across_splits(spark):
     assert sorted((r.line_no, r.sample, r.project) for r in rows) == [(n, f"s{n}", None) for n in range(1, 3001)]
 
 
+def test_loads_at_once_equal_loads_in_a_row(spark, monkeypatch):
+    """A second load commits while the first is being resolved; both bring subject P, and new condition names."""
+    feeds = [spark.createDataFrame(feed_rows([("P", name, "50", "M", "yes", "s1", "PBMC", "0", "10"), (name, name, "", "", "", name, "WB", "0", "1")]), FEED_SCHEMA) for name in ("one", "two")]
+    at_once, in_a_row = (Store(spark, tempfile.mkdtemp()) for _ in range(2))
+    resolve, calls = ingest.resolve, []
+
+    def meanwhile(*args, **kwargs):
+        calls.append(1)
+        found = resolve(*args, **kwargs)
+        if len(calls) == 1:
+            load_jobs.apply_feed(spark, at_once, feeds[1])
+        return found
+
+    monkeypatch.setattr(ingest, "resolve", meanwhile)
+    load_jobs.apply_feed(spark, at_once, feeds[0])
+    assert len(calls) == 3 and at_once.version(at_once.generation) == 2
+    for feed in feeds[::-1]:
+        load_jobs.apply_feed(spark, in_a_row, feed)
+    assert snapshot(at_once) == snapshot(in_a_row)
+    assert [r[0] for r in snapshot(at_once)["subjects"]] == ["P", "one", "two"]
+
+
 def test_csv_text_survives_a_load(spark):
     # Texts made up for the test: quotes, commas, backslashes, line breaks, outer spaces and Unicode in two column orders.
     texts = [' a "quoted", name ', "back\\slash\\", 'two\nlines, "one" name', "carriage\r\nreturn", "mélanoma 雪 ", "\\\"", "''", "#x"]
