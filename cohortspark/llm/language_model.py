@@ -5,10 +5,11 @@ counted on target documents and one on all others.  A document's score is the
 mean over its tokens of the loss under the target model less the loss under
 the background model; lower means more like the target.
 
-Words fall into ``CLASSES`` hashed word classes, which are the vocabulary.
-Bigram counts grow with the corpus and stay distributed: each batch of documents
-sends its bigrams to the tasks that count them, and gets back one partial sum
-for each document and task.
+Words and bigrams are counted whole, under 64-bit hashes, and the counts stay
+distributed.  Documents fall into blocks of some megabytes.  Each block sends its
+distinct words and bigrams to the tasks that count them, and gets the totals
+back in the same order.  What moves grows with the corpus, and a bigram that
+every document holds is sent once for each block.
 """
 
 from __future__ import annotations
@@ -17,125 +18,130 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm import text_arrays as ta
 
-CLASS_BITS = 16
-CLASSES = 1 << CLASS_BITS
 #: Weight of the word's own frequency against the bigram's, in counts.
 PRIOR = 20.0
-_DOCS = 2048
+#: Weight of the model's own word frequencies against those of the whole corpus.
+OWN = 0.5
+BLOCK_WORDS = 1 << 20
+PART_WORDS = 1 << 22
 _U = np.uint64
 
 
-def _classes(data: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and class of each word."""
-    w = ta.words(data, part)
-    return w.text, (w.hash >> _U(64 - CLASS_BITS)).astype(np.int64)
+def _planes(counts: np.ndarray) -> bytes:
+    """64-bit counts byte by byte, most of which are zeros that compress well."""
+    return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """Counts of every word class in background and target documents: an array of 2 x ``CLASSES``."""
+def _counts(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel().astype(np.int64)
+
+
+def word_totals(marked: DataFrame) -> np.ndarray:
+    """Number of words in background and in target documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * CLASSES, np.int64)
+        total = np.zeros(2, np.int64)
         for batch in batches:
             data, offsets = ta.text_buffer(batch.column("text"))
             target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
             for first, last in ta.groups_of_texts(offsets):
-                text, word = _classes(data, offsets[first : last + 1])
-                total += np.bincount(target[first + text] * CLASSES + word, minlength=2 * CLASSES)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["class", "n"])
+                text = ta.words(data, offsets[first : last + 1]).text
+                total += np.bincount(target[first + text], minlength=2)
+        yield pa.RecordBatch.from_arrays([pa.array(total[:1]), pa.array(total[1:])], names=["background", "target"])
+
+    row = marked.select("text", "target").mapInArrow(count, "background long, target long").agg(F.sum("background"), F.sum("target")).first()
+    return np.array([row[0] or 0, row[1] or 0], np.int64)
+
+
+class _Grams:
+    """Words and bigrams of a block of documents, and its distinct ones in order of their hash."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        data, offsets = ta.text_buffer(texts)
+        w = ta.words(data, offsets)
+        self.word_text = w.text
+        self.pair_at = np.flatnonzero(w.text[1:] == w.text[:-1])  # index of each bigram's first word
+        pair = ta.mix(w.hash[self.pair_at] * _U(0x9FB21C651E98DF25) + w.hash[self.pair_at + 1])
+        self.text = np.concatenate([w.text, w.text[self.pair_at]])
+        self.keys, self.at = np.unique(np.concatenate([w.hash, pair]), return_inverse=True)
+
+    def in_own_text(self) -> np.ndarray:
+        """How often each word and bigram occurs in its own document."""
+        _, at, n = np.unique(self.text.astype(_U) << _U(40) | self.at.astype(_U), return_inverse=True, return_counts=True)
+        return n[at]
 
-    rows = docs.select("text", "target").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()  # 2 x CLASSES rows at most
-    total = np.zeros(2 * CLASSES)
-    total[rows["class"].to_numpy()] = rows["n"].to_numpy()
-    return total.reshape(2, CLASSES)
+
+def _losses(grams: _Grams, own: np.ndarray, counts: np.ndarray, target: np.ndarray, totals: np.ndarray, model: int) -> np.ndarray:
+    """Loss of the second word of each bigram under one model, which leaves out the document itself."""
+    corpus = counts.sum(0)[grams.at] / max(totals.sum(), 1)
+    inside = target[grams.text] == model
+    n = counts[model][grams.at] - own * inside
+    words = len(grams.word_text)
+    length = np.bincount(grams.word_text, minlength=len(target)) * (target == model)
+    first, second = grams.pair_at, grams.pair_at + 1
+    size = np.maximum(totals[model] - length[grams.word_text[first]], 1)
+    share = OWN * n[second] / size + (1 - OWN) * corpus[second]
+    return -np.log((n[words:] + PRIOR * share) / (n[first] + PRIOR))
 
 
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) against the documents named in ``target_ids`` (doc_id).
 
     Returns doc_id, n_tokens, target_loss, background_loss (mean nats per
-    token after the first) and difference (target less background).  A text of
-    fewer than two words, or NULL, has no losses.  Repeated rows are counted
-    and scored one by one.
+    token after the first) and difference (target less background).  A document
+    is left out of the model that counts it, so labelled documents get no
+    better scores than others like them.  A text of fewer than two words, or
+    NULL, has no losses.  Repeated rows are counted and scored one by one.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
     named = target_ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_id")).distinct().withColumn("_named", F.lit(True))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = rows.join(named, rows["doc_id"] == named["_id"], "left").select("doc_id", "text", F.coalesce("_named", F.lit(False)).alias("target"))
-    words = word_frequencies(marked)
-    # Add-one shares over one vocabulary, so that neither model lacks a word of the other.
-    shares = ((words + 1) / (words.sum(1, keepdims=True) + CLASSES)).astype(np.float32)
-    contexts = words.astype(np.float32)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number = TaskContext.get().partitionId(), 0  # names stay the same when a task runs again
-        for batch in batches:
-            data, offsets = ta.text_buffer(batch.column("text"))
-            ids, target = batch.column("doc_id"), batch.column("target").to_numpy(zero_copy_only=False)
-            for start in range(0, batch.num_rows, _DOCS):
-                stop = min(start + _DOCS, batch.num_rows)
-                keys, counts, tokens = [np.zeros(0, _U)], [np.zeros(0, np.int64)], np.zeros(stop - start, np.int64)
-                for first, last in ta.groups_of_texts(offsets[start : stop + 1]):
-                    text, word = _classes(data, offsets[start + first : start + last + 1])
-                    tokens[first:last] = np.bincount(text, minlength=last - first)
-                    same = text[1:] == text[:-1]
-                    pair = (word[:-1] << CLASS_BITS | word[1:])[same].astype(_U)
-                    key, count = np.unique((text[:-1][same] + first).astype(_U) << _U(32) | pair, return_counts=True)
-                    keys.append(key)
-                    counts.append(count)
-                key, count = np.concatenate(keys), np.concatenate(counts)
-                pair, own = (key & _U(2**32 - 1)).astype(np.uint32), (key >> _U(32)).astype(np.uint16)
-                place = (ta.mix(pair.astype(_U)) % _U(parts)).astype(np.int64)
-                order = np.lexsort((pair, place))
-                cuts = np.searchsorted(place[order], np.arange(parts + 1))
-                name, number = f"{task}-{number}", number + 1
-                # Every batch names its documents once, in the row of one part.
-                home = (task + number) % parts
-                out = []
-                for p in range(parts):
-                    i = order[cuts[p] : cuts[p + 1]]
-                    if len(i) or p == home:
-                        out.append((p, name, pair[i].tobytes(), own[i].tobytes(), count[i].astype(np.uint32).tobytes(), np.packbits(target[start:stop]).tobytes(), stop - start, ids[start:stop].to_pylist() if p == home else None, tokens.tolist() if p == home else None))
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), _KINDS)], names=_NAMES)
-
-    def count(table: pa.Table) -> pa.Table:
-        blobs = table.select(["pairs", "owners", "counts", "targets", "docs"]).to_pylist()
-        pair = np.concatenate([np.frombuffer(b["pairs"], np.uint32) for b in blobs])
-        times = np.concatenate([np.frombuffer(b["counts"], np.uint32) for b in blobs])
-        owners = [np.frombuffer(b["owners"], np.uint16) for b in blobs]
-        aimed = np.concatenate([np.unpackbits(np.frombuffer(b["targets"], np.uint8))[o] for b, o in zip(blobs, owners)])
-        known, at = np.unique(pair, return_inverse=True)
-        left, right = known >> np.uint32(CLASS_BITS), known & np.uint32(CLASSES - 1)
-        losses = []
-        for model in (1, 0):
-            n = np.bincount(at, times * (aimed == model), len(known))
-            losses.append(-np.log((n + PRIOR * shares[model][right]) / (contexts[model][left] + PRIOR)))
-        sums, end = [], 0
-        for b, own in zip(blobs, owners):
-            i = slice(end, end := end + len(own))
-            sums.append([np.bincount(own, times[i] * loss[at[i]], b["docs"]).astype(np.float32).tobytes() for loss in losses])
-        return pa.table({"batch": table["batch"], "target_sums": pa.array([s[0] for s in sums], pa.binary()), "background_sums": pa.array([s[1] for s in sums], pa.binary()), "ids": table["ids"], "tokens": table["tokens"]})
-
-    def gather(table: pa.Table) -> pa.Table:
-        sums = [np.sum([np.frombuffer(x, np.float32) for x in table[c].to_pylist()], axis=0, dtype=float) for c in ("target_sums", "background_sums")]
-        home = next(n for n, x in enumerate(table["ids"]) if x.is_valid)
-        tokens = np.array(table["tokens"][home].as_py())
-        means = [pa.array(s / np.maximum(tokens - 1, 1), mask=tokens < 2) for s in sums]
-        return pa.table({"doc_id": table["ids"][home].values, "n_tokens": tokens, "target_loss": means[0], "background_loss": means[1]})
-
-    sent = marked.mapInArrow(send, _SENT)
-    summed = sent.groupBy("part").applyInArrow(count, "batch string, target_sums binary, background_sums binary, ids array<long>, tokens array<long>")
-    scored = summed.groupBy("batch").applyInArrow(gather, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    totals = word_totals(marked)
+    blocks = int(totals.sum()) // BLOCK_WORDS + 1
+    parts = int(totals.sum()) // PART_WORDS + 8
+    blocked = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    def send(table: pa.Table) -> pa.Table:
+        grams = _Grams(table["text"])
+        target = table["target"].to_numpy().astype(np.int64)[grams.text]
+        counts = [np.bincount(grams.at[target == m], minlength=len(grams.keys)) for m in (0, 1)]
+        # Parts are ranges of the hash, so keys in order are in order of their part.
+        part = ((grams.keys >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        used = [(p, slice(cuts[p], cuts[p + 1])) for p in range(parts) if cuts[p] < cuts[p + 1]]
+        return pa.table({
+            "block": pa.array([table["block"][0].as_py()] * len(used), pa.int64()), "part": pa.array([p for p, _ in used], pa.int64()),
+            "keys": pa.array([grams.keys[i].tobytes() for _, i in used], pa.binary()),
+            "background": pa.array([_planes(counts[0][i]) for _, i in used], pa.binary()), "target": pa.array([_planes(counts[1][i]) for _, i in used], pa.binary()),
+        })
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_buffer(), _U) for x in table["keys"]]
+        known, at = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        out = {"block": table["block"], "part": table["part"]}
+        for model in ("background", "target"):
+            total = np.bincount(at, np.concatenate([_counts(x.as_py()) for x in table[model]]), len(known)).astype(np.int64)
+            out[model] = pa.array([_planes(x) for x in np.split(total[at], ends)], pa.binary())
+        return pa.table(out)
+
+    def rate(texts: pa.Table, sums: pa.Table) -> pa.Table:
+        grams, n = _Grams(texts["text"]), texts.num_rows
+        own = grams.in_own_text()
+        sums = sums.sort_by("part")
+        counts = np.stack([np.concatenate([np.zeros(0, np.int64), *(_counts(x.as_py()) for x in sums[m])]) for m in ("background", "target")])
+        target = texts["target"].to_numpy().astype(np.int64)
+        tokens = np.bincount(grams.word_text, minlength=n)
+        owner = grams.word_text[grams.pair_at]
+        means = [pa.array(np.bincount(owner, _losses(grams, own, counts, target, totals, m), n) / np.maximum(tokens - 1, 1), mask=tokens < 2) for m in (1, 0)]
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": tokens, "target_loss": means[0], "background_loss": means[1]})
+
+    sent = blocked.groupBy("block").applyInArrow(send, "block long, part long, keys binary, background binary, target binary")
+    summed = sent.groupBy("part").applyInArrow(add_up, "block long, part long, background binary, target binary")
+    scored = blocked.groupBy("block").cogroup(summed.groupBy("block")).applyInArrow(rate, "doc_id long, n_tokens long, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
-
-
-_SENT = "part int, batch string, pairs binary, owners binary, counts binary, targets binary, docs int, ids array<long>, tokens array<long>"
-_NAMES = [x.split()[0] for x in _SENT.split(", ")]
-_KINDS = [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]

@@ -4,40 +4,55 @@ import random
 from collections import Counter
 from math import log
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
-from cohortspark.llm import text_arrays as ta
-from cohortspark.llm.language_model import CLASSES, PRIOR, _classes, score
+from cohortspark.llm import language_model
+from cohortspark.llm.language_model import OWN, PRIOR, score
 
 
-def test_losses_and_separation(spark):
+def expected(rows, target):
+    """Mean losses of each row under the target and background models, which count whole words of all other rows."""
+    texts = [(doc in target, (text or "").split()) for doc, text in rows]
+    one, two = [Counter(), Counter()], [Counter(), Counter()]
+    for aimed, w in texts:
+        one[aimed].update(w)
+        two[aimed].update(zip(w, w[1:]))
+    both, everything = one[0] + one[1], sum(one[0].values()) + sum(one[1].values())
+    out = []
+    for aimed, w in texts:
+        losses = []
+        for model in (1, 0):
+            own, pairs = (Counter(w), Counter(zip(w, w[1:]))) if aimed == model else (Counter(), Counter())
+            size = max(sum(one[model].values()) - sum(own.values()), 1)
+            total = 0
+            for a, b in zip(w, w[1:]):
+                share = OWN * (one[model][b] - own[b]) / size + (1 - OWN) * both[b] / everything
+                total -= log((two[model][a, b] - pairs[a, b] + PRIOR * share) / (one[model][a] - own[a] + PRIOR))
+            losses.append(total / (len(w) - 1) if len(w) > 1 else None)
+        out.append((len(w), *losses))
+    return out
+
+
+@pytest.mark.parametrize("block_words", [1 << 20, 60])
+def test_losses_and_separation(spark, monkeypatch, block_words):
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(language_model, "PART_WORDS", block_words)
     rng = random.Random(4)
-    rows = [(n, " ".join(rng.choice("red green blue".split() if n % 3 else "one two three four".split()) for _ in range(rng.randint(2, 30)))) for n in range(90)]
-    rows += [(100, None), (101, ""), (102, "red"), (5, rows[5][1])]
-    docs = spark.createDataFrame([(d, t, True) for d, t in rows], "doc_id long, text string, target boolean").repartition(3)
-    target = [n for n in range(0, 60, 3)]
+    rows = [(n, " ".join(rng.choice("red green blue".split() if n % 3 else "one two three four".split()) for _ in range(rng.randint(5, 30)))) for n in range(90)]
+    rows += [(100, None), (101, ""), (102, "red"), (5, rows[5][1]), (None, "red blue red"), (103, "unseen words only here")]
+    docs = spark.createDataFrame([(d, t, True, 1) for d, t in rows], "doc_id long, text string, target boolean, block int").repartition(3)
+    target = set(range(0, 60, 3))
     found = score(docs, spark.createDataFrame([(t,) for t in [*target, None, 3]], "doc_id long")).collect()
-    assert sorted(r["doc_id"] for r in found) == sorted(d for d, _ in rows)
-
-    words = {}
-    for doc, text in rows:
-        data, offsets = ta.text_buffer(pa.array([text]))
-        words.setdefault(doc, []).append(_classes(data, offsets)[1].tolist())
-    one, two = [Counter(), Counter()], [Counter(), Counter()]
-    for doc, texts in words.items():
-        for w in texts:
-            one[doc in target].update(w)
-            two[doc in target].update(zip(w, w[1:]))
+    assert len(found) == len(rows)
+    want = {doc: x for (doc, _), x in zip(rows, expected(rows, target))}
     for r in found:
-        w = words[r["doc_id"]][0]
-        assert r["n_tokens"] == len(w)
-        if len(w) < 2:
-            assert r["difference"] is None
-            continue
-        for model, name in ((1, "target_loss"), (0, "background_loss")):
-            total = sum(one[model].values()) + CLASSES
-            loss = [-log((two[model][a, b] + PRIOR * (one[model][b] + 1) / total) / (one[model][a] + PRIOR)) for a, b in zip(w, w[1:])]
-            assert r[name] == pytest.approx(np.mean(loss), rel=1e-4)
-        assert (r["difference"] < 0) == (r["doc_id"] % 3 == 0)
+        tokens, *losses = want[r["doc_id"]]
+        assert r["n_tokens"] == tokens
+        assert [r["target_loss"], r["background_loss"]] == (pytest.approx(losses) if tokens > 1 else [None, None])
+        if tokens > 1 and r["doc_id"] is not None and r["doc_id"] < 90:
+            assert (r["difference"] < 0) == (r["doc_id"] % 3 == 0)
+
+
+def test_no_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert score(none, none.select("doc_id")).count() == 0
