@@ -32,9 +32,9 @@ PART_WORDS = 1 << 22
 _U = np.uint64
 
 
-def _planes(counts: np.ndarray) -> bytes:
-    """64-bit counts byte by byte, most of which are zeros that compress well."""
-    return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte: the high bytes of small ones are zeros that compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _counts(planes: bytes) -> np.ndarray:
@@ -116,12 +116,12 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
         used = [(p, slice(cuts[p], cuts[p + 1])) for p in range(parts) if cuts[p] < cuts[p + 1]]
         return pa.table({
             "block": pa.array([table["block"][0].as_py()] * len(used), pa.int64()), "part": pa.array([p for p, _ in used], pa.int64()),
-            "keys": pa.array([grams.keys[i].tobytes() for _, i in used], pa.binary()),
+            "keys": pa.array([_planes(np.diff(grams.keys[i], prepend=_U(0))) for _, i in used], pa.binary()),
             "background": pa.array([_planes(counts[0][i]) for _, i in used], pa.binary()), "target": pa.array([_planes(counts[1][i]) for _, i in used], pa.binary()),
         })
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), _U) for x in table["keys"]]
+        keys = [np.cumsum(_counts(x.as_py()).view(_U), dtype=_U) for x in table["keys"]]
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
         ends = np.cumsum([len(k) for k in keys])[:-1]
         out = {"block": table["block"], "part": table["part"]}
