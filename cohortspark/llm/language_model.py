@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ PRIOR = 20.0
 OWN = 0.5
 BLOCK_WORDS = 1 << 20
 PART_WORDS = 1 << 22
+#: Blocks over which rows with one doc_id can spread.
+SPREAD = 16
 _U = np.uint64
 
 
@@ -41,23 +44,27 @@ def _counts(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel().astype(np.int64)
 
 
-def word_totals(marked: DataFrame) -> np.ndarray:
-    """Number of words in background and in target documents."""
+def word_totals(rows: DataFrame, named: DataFrame) -> np.ndarray:
+    """Number of words in background documents and in those that ``named`` (doc_id) names."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2, np.int64)
         for batch in batches:
             data, offsets = ta.text_buffer(batch.column("text"))
-            target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, last in ta.groups_of_texts(offsets):
-                text = ta.words(data, offsets[first : last + 1]).text
-                total += np.bincount(target[first + text], minlength=2)
-        yield pa.RecordBatch.from_arrays([pa.array(total[:1]), pa.array(total[1:])], names=["background", "target"])
+            words = [np.bincount(ta.words(data, offsets[a : b + 1]).text, minlength=b - a) for a, b in ta.groups_of_texts(offsets)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate([np.zeros(0, np.int64), *words]))], names=["doc_id", "n"])
 
-    row = marked.select("text", "target").mapInArrow(count, "background long, target long").agg(F.sum("background"), F.sum("target")).first()
+    found = rows.mapInArrow(count, "doc_id long, n long").join(named.withColumn("named", F.lit(1)), "doc_id", "left")
+    row = found.agg(F.sum(F.when(F.col("named").isNull(), F.col("n"))), F.sum(F.when(F.col("named") == 1, F.col("n")))).first()
     return np.array([row[0] or 0, row[1] or 0], np.int64)
 
 
+def _marked(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a block, and 1 for each that the block's other rows name as a target."""
+    texts = table.filter(pc.invert(table["names"]))
+    named = table.filter(table["names"])["doc_id"].combine_chunks()
+    return texts, pc.is_in(texts["doc_id"], value_set=named).to_numpy().astype(np.int64)
+
+
 class _Grams:
     """Words and bigrams of a block of documents, and its distinct ones in order of their hash."""
 
@@ -98,17 +105,22 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     better scores than others like them.  A text of fewer than two words, or
     NULL, has no losses.  Repeated rows are counted and scored one by one.
     """
-    named = target_ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_id")).distinct().withColumn("_named", F.lit(True))
+    named = target_ids.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    marked = rows.join(named, rows["doc_id"] == named["_id"], "left").select("doc_id", "text", F.coalesce("_named", F.lit(False)).alias("target"))
-    totals = word_totals(marked)
+    totals = word_totals(rows, named)
     blocks = int(totals.sum()) // BLOCK_WORDS + 1
     parts = int(totals.sum()) // PART_WORDS + 8
-    blocked = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    # Target ids travel to the blocks of their documents, so that texts move once.
+    spread = F.xxhash64("text")
+    spread = F.when(F.col("doc_id").isNull(), spread).otherwise(F.pmod(spread, F.lit(SPREAD)))
+    names = named.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("names"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("spread"))
+    blocked = rows.select("doc_id", "text", F.lit(False).alias("names"), spread.alias("spread")).union(names)
+    blocked = blocked.select("doc_id", "text", "names", F.pmod(F.xxhash64("doc_id", "spread"), F.lit(blocks)).alias("block"))
 
     def send(table: pa.Table) -> pa.Table:
-        grams = _Grams(table["text"])
-        target = table["target"].to_numpy().astype(np.int64)[grams.text]
+        texts, target = _marked(table)
+        grams = _Grams(texts["text"])
+        target = target[grams.text]
         counts = [np.bincount(grams.at[target == m], minlength=len(grams.keys)) for m in (0, 1)]
         # Parts are ranges of the hash, so keys in order are in order of their part.
         part = ((grams.keys >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
@@ -130,12 +142,12 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             out[model] = pa.array([_planes(x) for x in np.split(total[at], ends)], pa.binary())
         return pa.table(out)
 
-    def rate(texts: pa.Table, sums: pa.Table) -> pa.Table:
+    def rate(table: pa.Table, sums: pa.Table) -> pa.Table:
+        texts, target = _marked(table)
         grams, n = _Grams(texts["text"]), texts.num_rows
         own = grams.in_own_text()
         sums = sums.sort_by("part")
         counts = np.stack([np.concatenate([np.zeros(0, np.int64), *(_counts(x.as_py()) for x in sums[m])]) for m in ("background", "target")])
-        target = texts["target"].to_numpy().astype(np.int64)
         tokens = np.bincount(grams.word_text, minlength=n)
         owner = grams.word_text[grams.pair_at]
         means = [pa.array(np.bincount(owner, _losses(grams, own, counts, target, totals, m), n) / np.maximum(tokens - 1, 1), mask=tokens < 2) for m in (1, 0)]
