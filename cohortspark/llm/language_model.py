@@ -29,7 +29,7 @@ PRIOR = 20.0
 #: Weight of the model's own word frequencies against those of the whole corpus.
 OWN = 0.5
 BLOCK_WORDS = 1 << 20
-PART_WORDS = 1 << 22
+PART_WORDS = 1 << 20
 #: Blocks over which rows with one doc_id can spread.
 SPREAD = 16
 _U = np.uint64
