@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 Z_975 = 1.959963984540054  # standard normal 97.5% quantile, for 95% intervals
 
@@ -17,6 +19,12 @@ def two_sided_p(z: float | None) -> float | None:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
+@F.pandas_udf(DoubleType())
+def normal_p(z: pd.Series) -> pd.Series:
+    """``two_sided_p`` of a column, for summary tables; NULL stays NULL."""
+    return z.map(two_sided_p).astype(float)
+
+
 def round_half_even(x: float | None, digits: int) -> float | None:
     """Python's ``round``: ties to even on the binary value."""
     if x is None or not math.isfinite(x):

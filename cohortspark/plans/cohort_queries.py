@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.operators import boxplot, cohort, frequencies, ordering, summaries
+from cohortspark.operators import boxplot, cohort, frequencies, markers, ordering, summaries
 from cohortspark.schema import BASELINE, PANEL, STUDY, Cohort
 from cohortspark.sources.tables import read_store
 
@@ -186,3 +186,13 @@ def subject_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
 def change_from_baseline(spark: SparkSession, root: str) -> DataFrame:
     """How far each patient's populations have moved from day 0 at every later visit."""
     return summaries.change_from_baseline(cohort_percentages(spark, root))
+
+
+def response_markers(spark: SparkSession, root: str) -> DataFrame:
+    """How well each population alone tells responders from non-responders at each visit, and its best cutoff."""
+    return markers.response_markers(cohort_percentages(spark, root))
+
+
+def dropout_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Whether patients who stop coming differ from those who return, which would bias the repeated-measures models."""
+    return markers.dropout_bias(cohort_percentages(spark, root), _store(spark, root).samples)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.operators import audit, ingest
+from cohortspark.operators import audit, history, ingest
 from cohortspark.schema import FEED_TABLE, STORE_TABLES
 from cohortspark.session import scratch_path
 from cohortspark.sources.tables import read_feed, read_store
@@ -104,3 +104,18 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def resent_count_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Counts that sites sent again with other values, which a load never applies to stored samples."""
     return audit.resent_count_corrections(read_store(spark, root).cell_counts, read_feed(spark, root))
+
+
+def count_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each sample's counts as a table, so that a past analysis can be repeated.
+
+    ``history.counts_at`` gives back the counts of any moment from it.
+    """
+    path = f"{out_dir}/count_history" if out_dir else scratch_path(spark, "count-history")
+    history.count_history(read_store(spark, root).cell_counts, read_feed(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def recoverable_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Patients that a load loses or stores with gaps, with the values that their other lines offer."""
+    return history.recoverable_subjects(read_store(spark, root).subjects, load_subjects(spark, root), read_feed(spark, root))
