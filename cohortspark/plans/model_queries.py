@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import round_half_even
 from cohortspark.operators import design as dsg
-from cohortspark.operators import diagnostics, influence, prediction
+from cohortspark.operators import diagnostics, influence, meta_analysis, prediction
+from cohortspark.operators import subtypes as grouping
 from cohortspark.operators.gee import fit_gee
 from cohortspark.operators.multitest import bh_adjust
 from cohortspark.plans.cohort_queries import cohort_percentages, wide_percentages
@@ -312,10 +313,13 @@ def centered_robustness_table(spark: SparkSession, long: DataFrame, center: floa
                                        "coef_resp_time double, se_resp_time double, p_resp_time double")
 
 
-def responder_comparison_by_project(spark: SparkSession, root: str) -> DataFrame:
+def _fit_by_project(spark: SparkSession, root: str):
     long = _long(spark, root)
-    design = dsg.responder_design(long, project=False)
-    res = fit_gee(long, design, ["project_id", "population"], "subject_id", "exchangeable")
+    return fit_gee(long, dsg.responder_design(long, project=False), ["project_id", "population"], "subject_id", "exchangeable")
+
+
+def responder_comparison_by_project(spark: SparkSession, root: str) -> DataFrame:
+    res = _fit_by_project(spark, root)
     summ = res.summary.select("project_id", "population", "n_clusters", "full_rank", "n_terms")
     key = res.coefficients.groupBy("project_id", "population").agg(
         F.max(F.when(F.col("term") == "response_yes", F.col("coef"))).alias("coef_response"),
@@ -366,3 +370,31 @@ def response_prediction(spark: SparkSession, root: str, out_dir: str | None = No
     prediction.coefficient_table(profiles, models).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     prediction.roc_area(scored, "probability", responds).write.mode("overwrite").parquet(f"{out_dir}/roc_area")
     return scored
+
+
+def project_meta_analysis(spark: SparkSession, root: str, least_subjects: int = 40) -> DataFrame:
+    """The responder effects of all projects pooled per population, and how far the projects disagree.
+
+    Projects of fewer than ``least_subjects`` subjects take no part: their robust errors are unreliable.
+    """
+    res = _fit_by_project(spark, root)
+    sound = res.summary.where(F.col("full_rank") & (F.col("n_clusters") >= F.greatest("n_terms", F.lit(least_subjects)))).select("project_id", "population")
+    effects = res.coefficients.join(sound, ["project_id", "population"]).select("population", "term", "coef", F.col("robust_se").alias("se"))
+    expected = spark.createDataFrame([(p, t) for p in PANEL for t in ("response_yes", "response_yes_time")], "population string, term string")
+    return meta_analysis.pooled_effects(effects, expected)
+
+
+def immune_subtypes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Patients grouped by baseline profile, without regard to response.
+
+    Writes the groups and, per group, its centre in percentages, size and
+    share of responders as tables under ``out_dir``; returns the groups.
+    """
+    out_dir = out_dir or scratch_path(spark, "immune-subtypes")
+    checkpoint_root(spark)
+    profiles = prediction.baseline_profiles(wide_percentages(spark, root)).checkpoint()
+    typed = grouping.subtypes(profiles)
+    typed.write.mode("overwrite").parquet(f"{out_dir}/subjects")
+    typed = spark.read.parquet(f"{out_dir}/subjects")
+    grouping.subtype_table(typed).write.mode("overwrite").parquet(f"{out_dir}/subtypes")
+    return typed.select("subject_id", "response", "subtype")
