@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.llm.components import written
 from cohortspark.operators.ranking import ranked
 
 RUN = 3
@@ -50,8 +51,9 @@ def repeated_runs(keyed: DataFrame, run: int = RUN) -> DataFrame:
     """Maximal runs (key, start, stop) of ``keyed`` (key, doc_id, text) that occur at an earlier place."""
     lines = keyed.select("key", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
     lines = lines.select("key", "id", "pos", F.xxhash64("line").alias("rank"), F.regexp_count("line", F.lit("[^\\x20\\x09-\\x0D]+")).alias("words"))
+    lines = written(lines, "lines")  # texts are split once, whatever the number of steps
     repeated = lines.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
-    suffixes, known = lines.join(repeated, "rank").select("key", "id", "pos", "words", "rank").distinct(), 1
+    suffixes, known = written(lines.join(repeated, "rank").select("key", "id", "pos", "words", "rank").distinct(), "repeated-lines"), 1
     suffixes = suffixes.withColumn("total", F.col("words"))
     later = None
     while True:
@@ -59,7 +61,7 @@ def repeated_runs(keyed: DataFrame, run: int = RUN) -> DataFrame:
         later = found if later is None else later.union(found)
         if known == run:
             break
-        suffixes, known = _longer(suffixes), known + 1
+        suffixes, known = written(_longer(suffixes), "suffixes"), known + 1
     by_place = Window.partitionBy("key").orderBy("pos", "stop")
     before = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     opened = later.withColumn("new", (F.col("pos") > F.coalesce(before, F.lit(-1))).cast("int"))
