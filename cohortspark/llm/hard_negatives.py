@@ -117,7 +117,8 @@ def _searcher(same_label: bool, k: int) -> Callable[[pa.Table, pa.Table], pa.Tab
 def _search(rows: DataFrame, anchors: DataFrame, blocks: int, parts: int, same_label: bool, k: int) -> DataFrame:
     """The best ``k`` rows in every window of every anchor, with their rank: blocks of rows meet blocks of anchors."""
     def dealt(df: DataFrame, key: str, own: str, count: int, other: str, copies: int) -> DataFrame:
-        return df.withColumn(own, F.expr(f"pmod(xxhash64({key}), {count})")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        # Equal numbers meet in one task only if both sides hold them in the same type.
+        return df.withColumn(own, F.expr(f"CAST(pmod(xxhash64({key}), {count}) AS INT)")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     left = dealt(rows, "vec_id", "block", blocks, "part", parts).groupBy("block", "part")
     right = dealt(anchors, "anchor_id", "part", parts, "block", blocks).groupBy("block", "part")

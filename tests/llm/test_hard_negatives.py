@@ -44,6 +44,17 @@ def test_equals_scoring_all_pairs(spark):
     assert found(spark, rows, 25) == want
 
 
+def test_blocks_meet_in_separate_partitions(spark):
+    """Larger tables keep their shuffle partitions apart; every block still meets all anchors."""
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=4) / 4], i % 3, "") for i in range(300)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert found(spark, rows, 25) == brute_force(rows, 25)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_odd_rows(spark):
     """Ties, repeated rows, missing and infinite parts, empty and short vectors, negative scores."""
     same = [(i, [0.5, 0.25], i % 2, "x") for i in range(40)]
