@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.session import scratch_path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a Parquet table in the shared folder.
-
-    It survives lost executors, and Spark reads a small one back in a few
-    tasks and knows its size when it plans a join.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from cohortspark.session import written
 
 
 def components(links: DataFrame) -> DataFrame:

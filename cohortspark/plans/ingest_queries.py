@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators import audit, history, ingest
 from cohortspark.schema import FEED_TABLE, STORE_TABLES
-from cohortspark.session import scratch_path
+from cohortspark.session import scratch_path, written
 from cohortspark.sources.tables import read_feed, read_store
 
 
@@ -14,6 +14,11 @@ def _full_resolution(spark: SparkSession, root: str) -> ingest.Resolution:
     return ingest.resolve(ingest.distinct_lines(read_feed(spark, root)))
 
 
+def _rejected(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of a full load; steps that several of its joins share are written once."""
+    return ingest.resolve(written(ingest.distinct_lines(read_feed(spark, root))), materialize=written).rejected
+
+
 def feed_typed_parse(spark: SparkSession, root: str) -> DataFrame:
     return ingest.typed_feed(read_feed(spark, root))
 
@@ -49,7 +54,7 @@ def load_cell_counts(spark: SparkSession, root: str) -> DataFrame:
 def feed_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine table of a full load to a new folder, and return its rows."""
     path = scratch_path(spark, "quarantine")
-    _full_resolution(spark, root).rejected.write.parquet(path)
+    _rejected(spark, root).write.parquet(path)
     return spark.read.parquet(path).drop("received_at", "project")
 
 

@@ -99,3 +99,14 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = resolve_all(feed).samples
     b = resolve_all(feed.repartition(7, F.rand(3))).samples
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_only_repeated_lines_are_shuffled_to_count_copies(spark, monkeypatch):
+    rows = feed_rows(DIRTY_FEED) + feed_rows(DIRTY_FEED[:2]) * 2
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    lines = ingest.distinct_lines(feed)
+    once, repeated = lines._jdf.queryExecution().sparkPlan().toString().split("LeftSemi")
+    assert "LeftAnti" in once and "count(1)" not in once.split("LeftAnti")[1].split("HashAggregate")[0]
+    assert sorted(r["_copies"] for r in lines.collect()) == [1] * (len(DIRTY_FEED) - 2) + [3, 3]
+    monkeypatch.setattr(ingest, "MOST_REPEATS", 0)
+    assert sorted(map(str, ingest.distinct_lines(feed).collect())) == sorted(map(str, lines.collect()))
