@@ -59,7 +59,7 @@ def feed_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.rejected_reason_counts(_full_resolution(spark, root).rejected)
+    return ingest.rejected_reason_counts(_rejected(spark, root))
 
 
 def quarantine_by_project(spark: SparkSession, root: str) -> DataFrame:
