@@ -64,7 +64,7 @@ def rejected_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_by_project(spark: SparkSession, root: str) -> DataFrame:
     """Rejected and skipped feed lines per project text, to find sites that send broken data."""
-    return ingest.quarantine_by_project(read_feed(spark, root), _full_resolution(spark, root).rejected)
+    return ingest.quarantine_by_project(read_feed(spark, root), _rejected(spark, root))
 
 
 def load_audit_by_file(spark: SparkSession, root: str) -> DataFrame:
