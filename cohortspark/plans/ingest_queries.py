@@ -68,7 +68,7 @@ def quarantine_by_project(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit_by_file(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.load_audit_by_file(read_feed(spark, root), _full_resolution(spark, root).rejected)
+    return ingest.load_audit_by_file(read_feed(spark, root), _rejected(spark, root))
 
 
 def feed_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
