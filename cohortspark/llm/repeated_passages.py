@@ -31,6 +31,8 @@ from cohortspark.llm.suffix_array import common_prefixes, suffix_array, words_at
 
 LENGTH = 50
 GRAM = 16
+BLOCK = 1 << 19  # bytes of text whose anchors are found at a time
+SORTED_BYTES = 1 << 20  # bytes of text around anchors that are put in order at a time
 _U = np.uint64
 _NO_ID = 2**63 - 1
 
@@ -58,6 +60,16 @@ def _anchors(data: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start + base, at + base, gram[at]
 
 
+def _names(anchor: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each anchor and its 32-bit name there.
+
+    Two anchors may share a name; their text then meets for nothing, and no
+    result depends on it.
+    """
+    spread = ta.mix(anchor)
+    return (spread >> _U(32)).astype(np.int64) % parts, spread.astype(np.uint32)
+
+
 def _packed(part: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> Iterator[tuple[int, dict[str, bytes]]]:
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -75,13 +87,13 @@ def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
 
 
 def _shared_anchors(keyed: DataFrame, parts: int) -> DataFrame:
-    """key and anchor of every anchor that at least two documents have."""
+    """key and anchor (its name) of every anchor that at least two documents have."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = ta.text_buffer(batch.column("text"))
             keys, anchors, owners = batch.column("key").to_numpy(), [np.zeros(0, _U)], [np.zeros(0, np.int64)]
-            for first, last in ta.groups_of_texts(offsets):
+            for first, last in ta.groups_of_texts(offsets, BLOCK):
                 _, at, anchor = _anchors(data, offsets[first : last + 1])
                 new = np.append(True, at[1:] != at[:-1])[: len(at)]
                 anchors.append(anchor[new])
@@ -94,7 +106,7 @@ def _shared_anchors(keyed: DataFrame, parts: int) -> DataFrame:
             first = np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)]
             known = ~first
             known[:-1] |= ~first[1:]
-            place = (anchor >> _U(32)).astype(np.int64) % parts
+            place, anchor = _names(anchor, parts)
             order = np.argsort(owner, kind="stable")  # equal keys side by side compress well
             anchor, owner, place, first, known = anchor[order], owner[order], place[order], first[order], known[order]
             one = {"anchors": anchor[first], "keys": keys[owner[first]], "found": known[first].astype(np.uint8)}
@@ -106,7 +118,7 @@ def _shared_anchors(keyed: DataFrame, parts: int) -> DataFrame:
                 yield _rows(rows, ["anchors", "keys", "found"])
 
     def meet(table: pa.Table) -> pa.Table:
-        anchor, key, found = _column(table, "anchors", _U), _column(table, "keys", np.int64), _column(table, "found", np.uint8)
+        anchor, key, found = _column(table, "anchors", np.uint32), _column(table, "keys", np.int64), _column(table, "found", np.uint8)
         settled, anchor_, key_ = found == 2, anchor[found < 2], key[found < 2]
         order = np.argsort(anchor_)
         sorted_ = anchor_[order]
@@ -114,77 +126,95 @@ def _shared_anchors(keyed: DataFrame, parts: int) -> DataFrame:
         same[1:] |= same[:-1].copy()
         shared = found[found < 2] == 1
         shared[order[same]] = True
-        return pa.table({"key": np.concatenate([key[settled], key_[shared]]), "anchor": np.concatenate([anchor[settled], anchor_[shared]]).view(np.int64)})
+        return pa.table({"key": np.concatenate([key[settled], key_[shared]]), "anchor": np.concatenate([anchor[settled], anchor_[shared]]).view(np.int32)})
 
-    return keyed.select("key", "text").mapInArrow(send, "part int, anchors binary, keys binary, found binary").groupBy("part").applyInArrow(meet, "key long, anchor long")
+    return keyed.select("key", "text").mapInArrow(send, "part int, anchors binary, keys binary, found binary").groupBy("part").applyInArrow(meet, "key long, anchor int")
 
 
 def _repeats(candidates: DataFrame, parts: int) -> DataFrame:
     """Spans (key, start, stop) of ``candidates`` (key, id, text, anchors) whose strings occur in a smaller id."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["keys", "ids", "starts", "sizes", "bytes"]
-        for batch in batches:
-            data, offsets = ta.text_buffer(batch.column("text"))
-            keys, ids, lists = batch.column("key").to_numpy(), batch.column("id").to_numpy(), batch.column("anchors")
-            for first, last in ta.groups_of_texts(offsets):
-                start, at, anchor = _anchors(data, offsets[first : last + 1])
-                text = np.searchsorted(offsets, start, "right") - 1
-                own = lists[first:last].flatten().to_numpy().view(_U)
-                owner = np.repeat(np.arange(first, last), lists[first:last].value_lengths().to_numpy())
-                tag = np.unique(ta.mix(own + ta.mix(owner.astype(_U))))
-                new = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
-                wanted = ta.mix(anchor[new] + ta.mix(text[new].astype(_U)))
-                found = tag[np.minimum(np.searchsorted(tag, wanted), len(tag) - 1)] == wanted if len(tag) else np.zeros(len(new), bool)
-                begin = start[new][found]
-                end = start[np.append(new[1:], len(start)) - 1][found] + LENGTH if len(new) else begin
-                if not len(begin):
+        for whole in batches:
+            for top in range(0, whole.num_rows, 4096):
+                batch = whole.slice(top, 4096)
+                data, offsets = ta.text_buffer(batch.column("text"))
+                keys, ids, lists = batch.column("key").to_numpy(), batch.column("id").to_numpy(), batch.column("anchors")
+                pieces = []
+                for first, last in ta.groups_of_texts(offsets, BLOCK):
+                    start, at, anchor = _anchors(data, offsets[first : last + 1])
+                    if not len(start):
+                        continue
+                    text = np.searchsorted(offsets, start, "right") - 1
+                    own = lists[first:last].flatten().to_numpy().view(np.uint32).astype(_U)
+                    owner = np.repeat(np.arange(first, last), lists[first:last].value_lengths().to_numpy())
+                    tag = np.unique(ta.mix(own + ta.mix(owner.astype(_U))))
+                    new = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+                    wanted = ta.mix(_names(anchor[new], 1)[1].astype(_U) + ta.mix(text[new].astype(_U)))
+                    found = tag[np.minimum(np.searchsorted(tag, wanted), len(tag) - 1)] == wanted if len(tag) else np.zeros(len(new), bool)
+                    end = start[np.append(new[1:], len(start)) - 1] + LENGTH
+                    pieces.append((start[new][found], end[found], text[new][found], ta.mix(anchor[new][found])))
+                if not sum(len(p[0]) for p in pieces):
                     continue
-                size = end - begin
-                owner, anchor = text[new][found], anchor[new][found]
-                place = (anchor >> _U(32)).astype(np.int64) % parts
-                rows = []
-                order = np.argsort(place, kind="stable")
+                begin, end, owner, anchor = (np.concatenate(c) for c in zip(*pieces))
+                place, shelf = (anchor >> _U(32)).astype(np.int64) % parts, anchor.astype(np.uint8)
+                rows, order = [], np.lexsort((shelf, place))
                 cuts = np.searchsorted(place[order], np.arange(parts + 1))
                 for p in np.flatnonzero(np.diff(cuts)):
                     i = order[cuts[p] : cuts[p + 1]]
                     rows.append((int(p), {
                         "keys": keys[owner[i]].tobytes(), "ids": ids[owner[i]].tobytes(), "starts": (begin[i] - offsets[owner[i]]).astype(np.int32).tobytes(),
-                        "sizes": size[i].astype(np.uint8).tobytes(), "bytes": b"".join([data[a:b].tobytes() for a, b in zip(begin[i], end[i])]),
+                        "sizes": (end - begin)[i].astype(np.uint8).tobytes(), "shelves": shelf[i].tobytes(),
+                        "bytes": pa.compress(b"".join([data[a:b].tobytes() for a, b in zip(begin[i], end[i])]), "zstd", asbytes=True),
                     }))
-                yield _rows(rows, names)
+                yield _rows(rows, ["keys", "ids", "starts", "sizes", "shelves", "bytes"])
 
-    def meet(table: pa.Table) -> pa.Table:
-        key, doc = (_column(table, c, np.int64) for c in ("keys", "ids"))
-        first, size = _column(table, "starts", np.int32).astype(np.int64), _column(table, "sizes", np.uint8).astype(np.int64)
-        data = _column(table, "bytes", np.uint8)
-        ends = np.cumsum(size)
-        # Pieces equal to one of a smaller id are repeats as a whole; the others go into the suffix array.
-        content = ta.span_hashes(data, ends - size, ends)
-        order = np.lexsort((doc, content))
-        opens = np.append(True, content[order[1:]] != content[order[:-1]])
-        least = np.empty_like(doc)
-        least[order] = np.repeat(doc[order[opens]], np.diff(np.append(np.flatnonzero(opens), len(order))))
-        again = doc > least
-        done = {"key": key[again], "start": first[again], "stop": first[again] + size[again]}
-        data = data[np.repeat(~again, size)]
-        key, doc, first, size = key[~again], doc[~again], first[~again], size[~again]
-        ends = np.cumsum(size)
-        eight = words_at(data, LENGTH + 8)
-        suffixes = suffix_array(data, LENGTH, eight)
-        piece = np.repeat(np.arange(len(size)), size)
-        suffixes = suffixes[suffixes + LENGTH <= ends[piece[suffixes]]]  # strings within one piece
-        group = np.flatnonzero(common_prefixes(suffixes, eight, LENGTH) < LENGTH)
-        least = np.repeat(np.minimum.reduceat(doc[piece[suffixes]], group), np.diff(np.append(group, len(suffixes))))
-        hit = np.sort(suffixes[doc[piece[suffixes]] > least])
-        own = piece[hit]
-        opens = np.append(True, (hit[1:] != hit[:-1] + 1) | (own[1:] != own[:-1]))[: len(hit)]
-        closes = np.append(opens[1:], True)[: len(hit)]
-        at = first[own] + hit - (ends - size)[own]
-        found = {"key": key[own[opens]], "start": at[opens], "stop": at[closes] + LENGTH}
-        return pa.table({k: np.concatenate([done[k], found[k]]) for k in found})
-
-    return candidates.mapInArrow(send, "part int, keys binary, ids binary, starts binary, sizes binary, bytes binary").groupBy("part").applyInArrow(meet, "key long, start long, stop long")
+    columns = "part int, keys binary, ids binary, starts binary, sizes binary, shelves binary, bytes binary"
+    return candidates.mapInArrow(send, columns).groupBy("part").applyInArrow(_repeats_of_part, "key long, start long, stop long")
+
+
+def _repeats_of_part(table: pa.Table) -> pa.Table:
+    """Repeats among all pieces of one part, a few shelves at a time; all text around one anchor is on one shelf."""
+    key, doc = (_column(table, c, np.int64) for c in ("keys", "ids"))
+    first, size = _column(table, "starts", np.int32).astype(np.int64), _column(table, "sizes", np.uint8).astype(np.int64)
+    shelf = _column(table, "shelves", np.uint8)
+    lengths = [int(np.frombuffer(x, np.uint8).sum(dtype=np.int64)) for x in table["sizes"].to_pylist()]
+    data = np.frombuffer(b"".join([pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table["bytes"].to_pylist(), lengths)]), np.uint8)
+    batch = np.cumsum(np.bincount(shelf, size, 256)).astype(np.int64) // SORTED_BYTES
+    spans = []
+    for b in np.unique(batch[shelf]):
+        here = batch[shelf] == b
+        spans.append(_later_copies(key[here], doc[here], first[here], size[here], data[np.repeat(here, size)]))
+    return pa.concat_tables(spans)
+
+
+def _later_copies(key: np.ndarray, doc: np.ndarray, first: np.ndarray, size: np.ndarray, data: np.ndarray) -> pa.Table:
+    """Spans of the pieces of text in ``data`` whose strings also occur in a piece of a smaller ``doc``."""
+    ends = np.cumsum(size)
+    # Pieces equal to one of a smaller id are repeats as a whole; the others go into the suffix array.
+    content = ta.span_hashes(data, ends - size, ends)
+    order = np.lexsort((doc, content))
+    opens = np.append(True, content[order[1:]] != content[order[:-1]])
+    least = np.empty_like(doc)
+    least[order] = np.repeat(doc[order[opens]], np.diff(np.append(np.flatnonzero(opens), len(order))))
+    again = doc > least
+    done = {"key": key[again], "start": first[again], "stop": first[again] + size[again]}
+    data = data[np.repeat(~again, size)]
+    key, doc, first, size = key[~again], doc[~again], first[~again], size[~again]
+    ends = np.cumsum(size)
+    eight = words_at(data, LENGTH + 8)
+    suffixes = suffix_array(data, LENGTH, eight)
+    piece = np.repeat(np.arange(len(size)), size)
+    suffixes = suffixes[suffixes + LENGTH <= ends[piece[suffixes]]]  # strings within one piece
+    group = np.flatnonzero(common_prefixes(suffixes, eight, LENGTH) < LENGTH)
+    least = np.repeat(np.minimum.reduceat(doc[piece[suffixes]], group), np.diff(np.append(group, len(suffixes))))
+    hit = np.sort(suffixes[doc[piece[suffixes]] > least])
+    own = piece[hit]
+    opens = np.append(True, (hit[1:] != hit[:-1] + 1) | (own[1:] != own[:-1]))[: len(hit)]
+    closes = np.append(opens[1:], True)[: len(hit)]
+    at = first[own] + hit - (ends - size)[own]
+    found = {"key": key[own[opens]], "start": at[opens], "stop": at[closes] + LENGTH}
+    return pa.table({k: np.concatenate([done[k], found[k]]) for k in found})
 
 
 def without_repeats(docs: DataFrame, with_texts: bool = True) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortspark.llm.repeated_passages import LENGTH, without_repeats
+from cohortspark.llm.repeated_passages import LENGTH, _repeats_of_part, without_repeats
 from cohortspark.llm.suffix_array import common_prefixes, suffix_array, words_at
 
 
@@ -56,5 +58,23 @@ def test_repeats_are_cut_from_later_documents(spark):
     assert sorted((tuple(r) for r in found), key=str) == expected(rows)
 
 
+def test_text_of_a_part_is_settled_within_bounded_memory():
+    rng = np.random.default_rng(3)
+    n, size = 200_000, 64
+    data = rng.integers(97, 123, n * size, np.uint8).reshape(n, size)
+    data[1::1000] = data[::1000]  # every thousandth piece comes again in the next document
+    part = pa.table({
+        "keys": [np.arange(n).tobytes()], "ids": [np.arange(n).tobytes()], "starts": [np.zeros(n, np.int32).tobytes()],
+        "sizes": [np.full(n, size, np.uint8).tobytes()], "shelves": [(np.arange(n) // 1000 % 256).astype(np.uint8).tobytes()],
+        "bytes": [pa.compress(data.tobytes(), "zstd", asbytes=True)],
+    })
+    tracemalloc.start()
+    found = _repeats_of_part(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found["key"].to_pylist()) == list(range(1, n, 1000))
+    assert peak < 16 * data.nbytes
+
+
 def test_no_documents(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
