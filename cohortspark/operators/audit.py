@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.parse import blank_to_null, null_to_blank, parse_int
-from cohortspark.schema import FEED_FIELDS, FEED_META, PANEL
+from cohortspark.operators.ingest import counted_copies
+from cohortspark.schema import PANEL
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -74,8 +75,7 @@ def foreign_key_orphans(t: dict[str, DataFrame]) -> DataFrame:
 
 def feed_duplicate_lines(feed: DataFrame) -> DataFrame:
     """Lines delivered more than once with identical content, and their copies."""
-    groups = feed.groupBy(*FEED_META, *FEED_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2).select("feed_file", "line_no", "copies")
+    return counted_copies(feed).where("_copies >= 2").select("feed_file", "line_no", F.col("_copies").alias("copies"))
 
 
 def feed_repeated_samples(feed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import load
-from cohortspark.operators import ingest
+from cohortspark.operators import audit, ingest
 from cohortspark.schema import FEED_SCHEMA
 from cohortspark.sources.tables import read_feed
 from fixtures import DIRTY_FEED, dirty_feed, feed_rows
@@ -110,3 +110,14 @@ def test_only_repeated_lines_are_shuffled_to_count_copies(spark, monkeypatch):
     assert sorted(r["_copies"] for r in lines.collect()) == [1] * (len(DIRTY_FEED) - 2) + [3, 3]
     monkeypatch.setattr(ingest, "MOST_REPEATS", 0)
     assert sorted(map(str, ingest.distinct_lines(feed).collect())) == sorted(map(str, lines.collect()))
+
+
+def test_duplicate_lines_are_found_without_grouping_all_lines(spark, monkeypatch):
+    rows = feed_rows(DIRTY_FEED) + feed_rows(DIRTY_FEED[:2]) * 2
+    found = audit.feed_duplicate_lines(spark.createDataFrame(rows, FEED_SCHEMA))
+    grouped = found._jdf.queryExecution().sparkPlan().toString().split("HashAggregate")[-1]
+    assert "LeftSemi" in grouped
+    assert sorted(map(tuple, found.collect())) == [(rows[0][0], 1, 3), (rows[0][0], 2, 3)]
+    monkeypatch.setattr(ingest, "MOST_REPEATS", 0)
+    again = audit.feed_duplicate_lines(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, found.collect()))
