@@ -11,8 +11,10 @@ copies cost nothing.  A first pass compares each node with one leader only: the
 node of its buckets that shares buckets with most others, which in a group of
 edited copies is their original.  The next passes compare nodes that are still
 apart with a member of the largest class of each of their buckets.  The last one
-checks every other candidate pair whose ends are not in one class yet, so no
-candidate is left out.
+takes every other candidate pair whose ends are not in one class yet, so no
+candidate is left out.  There, a short sketch of each text bounds from below how
+many shingles two texts differ in.  Pairs that differ in too many are dropped
+inside the join: a large group of texts that are somewhat alike makes few pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm import text_arrays as ta
@@ -35,11 +37,16 @@ BANDS, ROWS = 12, 4
 PASSES = 2
 #: Counters of document frequency; a shingle's counter is the top of its 32-bit hash.
 COUNTER_BITS = 20
+#: 64-bit words of the sketch that holds the parity of a text's shingles.
+SKETCH = 16
+#: Bits of the table that marks documents with candidates.
+MARK_BITS = 24
 #: How much more a shingle of one document weighs than one of all documents.
 RARE = 0.1
 
 _U = np.uint64
 _SLICES = 64
+_SKETCH = [f"sketch{n}" for n in range(SKETCH)]
 _rng = np.random.Generator(np.random.PCG64(20))  # fixed draws: signatures must agree in all tasks
 _R = _rng.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_rng.gamma(2, 1, 1 << 16)).astype(np.float32)
@@ -143,20 +150,58 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, "doc_id long, words long, bands array<long>")
 
 
-def _bag_rows(docs: DataFrame) -> DataFrame:
-    """words and bag: the 32-bit shingle hashes of each text in order, repeated as in the text."""
+def _mark(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << MARK_BITS))
+
+
+def marks(ids: DataFrame) -> np.ndarray:
+    """A table of 2^24 bits, one of them set for each doc_id in ``ids``.
+
+    It has one size for any corpus, so documents can be picked where they are
+    read.  A few others are picked with them.
+    """
+    place = _mark("doc_id") + 1  # Spark's bitmaps begin at 1
+    rows = ids.where("doc_id is not null").groupBy(F.bitmap_bucket_number(place).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()  # 512 rows
+    bits = np.zeros((512, (1 << MARK_BITS) // 512 // 8), np.uint8)
+    for row in rows:
+        bits[row["n"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def sketches(text: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """Parity of the 32-bit shingle hashes of each of ``n`` texts that fall on each bit.
+
+    Shingles that two texts share cancel out, so their sketches differ in no
+    more bits than the texts do in shingles.
+    """
+    own = np.append(True, (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1]))[: len(text)]
+    bit = text[own] * (64 * SKETCH) + (shingle[own] % (64 * SKETCH)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=n * 64 * SKETCH) & 1).astype(bool)
+    return np.packbits(odd).view(np.int64).reshape(n, SKETCH)
+
+
+def _bag_rows(docs: DataFrame, weights: np.ndarray, marked: np.ndarray) -> DataFrame:
+    """Words, bag, weight and sketch of each marked document.
+
+    The bag holds the 32-bit shingle hashes of the text in order, repeated as in the text.
+    """
 
     def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column("mark").to_numpy()
+            batch = batch.filter(pa.array(marked[at >> 3] >> (at & 7) & 1 == 1))
             data, offsets = ta.text_buffer(batch.column("text"))
             for first, last in ta.groups_of_texts(offsets):
                 text, shingle, count, whole = _bags(data, offsets[first : last + 1])
-                values = np.repeat((shingle >> _U(20)).astype(np.uint32), count)
+                short = (shingle >> _U(20)).astype(np.uint32)
+                values = np.repeat(short, count)
                 ends = np.cumsum(np.bincount(text, count, last - first)).astype(np.int64)
                 bags = [values[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
-                yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(bags, pa.binary())], names=["words", "bag"])
+                weight = np.bincount(text, count * weights[_counter(shingle)], last - first)
+                columns = [pa.array(whole), pa.array(bags, pa.binary()), pa.array(weight), *map(pa.array, sketches(text, short, last - first).T.copy())]
+                yield pa.RecordBatch.from_arrays(columns, names=["words", "bag", "weight", *_SKETCH])
 
-    return docs.select("text").mapInArrow(bag, "words long, bag binary")
+    return docs.where("doc_id is not null").select(_mark("doc_id").alias("mark"), "text").mapInArrow(bag, "words long, bag binary, weight double, " + ", ".join(f"{s} long" for s in _SKETCH))
 
 
 @lru_cache(maxsize=4096)
@@ -204,7 +249,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     sizes = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     near = F.sum("size").over(Window.partitionBy("a"))  # a node has BANDS places at most
     shared = written(places.join(sizes, "bucket").select("a", "doc_id", "bucket", near.alias("near")), "shared")
-    bags = written(_bag_rows(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")).groupBy("words").agg(F.first("bag").alias("bag")), "bags")
+    rows = _bag_rows(docs, weights, marks(shared.select("doc_id")))
+    bags = written(rows.groupBy("words").agg(F.first(F.struct(*rows.columns[1:])).alias("row")).select("words", "row.*"), "bags")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,6 +263,16 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         both = pairs.join(bags.select(F.col("words").alias("a"), F.col("bag").alias("bag_a")), "a").join(second.select(F.col("words").alias("b"), F.col("bag").alias("bag_b")), "b")
         return written(both.mapInArrow(verify, "a long, b long"), "near-copies")
 
+    def close(members: DataFrame, apart: DataFrame) -> DataFrame:
+        """The pairs of a bucket in two classes whose sketches leave the similarity possible."""
+        sketch = bags.select(F.col("words").alias("a"), "weight", *_SKETCH)
+        x = members.join(apart.select("bucket").distinct(), "bucket", "left_semi").join(sketch, "a").alias("x")
+        y = apart.select("bucket", "b", "other").join(sketch.withColumnRenamed("a", "b"), "b").alias("y")
+        differ = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in _SKETCH), F.lit(0))
+        # Shingles weigh 1 or more, so bags of similarity s differ in (1 - s) / (1 + s) of their joint weight at most.
+        most = (F.col("x.weight") + F.col("y.weight")) * ((1 - similarity) / (1 + similarity)) + 0.01
+        return x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("class") != F.col("other")) & (differ <= most)).select("a", "b")
+
     leaders = shared.groupBy("bucket").agg(F.max(F.struct("near", "a")).alias("leader"))
     led = written(shared.join(leaders, "bucket").groupBy("a").agg(F.max("leader")["a"].alias("b")).where("a <> b"), "led")
     links, done = alike(led), led
@@ -226,7 +282,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         largest = by_class.groupBy("bucket").agg(F.max(F.struct("n", "class", "leader")).alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
         # Only nodes outside a bucket's largest class can have a candidate in another class.
         apart = members.join(largest, "bucket").where(F.col("class") != F.col("largest")["class"]).select("bucket", F.col("a").alias("b"), F.col("class").alias("other"), F.col("largest")["leader"].alias("leader"))
-        pairs = apart.select(F.col("leader").alias("a"), "b") if n < PASSES else members.join(apart, "bucket").where("class <> other").select("a", "b")
+        pairs = apart.select(F.col("leader").alias("a"), "b") if n < PASSES else close(members, apart)
         pairs = written(_ordered(pairs).distinct().join(_ordered(done), ["a", "b"], "left_anti"), "pairs")
         links, done = links.union(alike(pairs)), done.union(pairs)
     classes = components(links)

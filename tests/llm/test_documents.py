@@ -95,6 +95,43 @@ def test_near_copies_alike_only_to_their_original(spark):
     assert max(sizes) >= 0.99 * len(texts)
 
 
+def test_texts_that_are_only_somewhat_alike_make_few_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    original = [f"w{rng.randint(0, 9999)}" for _ in range(150)]
+    texts = []
+    for n in range(400):
+        copy = list(original)
+        for k in rng.sample(range(150), rng.randint(5, 9)):
+            copy[k] = f"n{rng.randint(0, 10**6)}"
+        texts += [" ".join(copy)] + [" ".join(copy[:-1])] * (n % 4 == 0)
+    written, pairs = near_dedup.written, []
+
+    def count(df, name):
+        df = written(df, name)
+        pairs.extend([df.count()] * (name == "pairs"))
+        return df
+
+    monkeypatch.setattr(near_dedup, "written", count)
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_copies(table(spark, texts)).collect()}
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    classes = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                classes = [classes[a] if c == classes[b] else c for c in classes]
+    assert found == {n: classes.index(c) for n, c in enumerate(classes)}
+    assert sum(pairs) < 10 * len(texts)
+
+
+def test_sketches_differ_in_no_more_bits_than_texts_in_shingles():
+    rng = np.random.default_rng(10)
+    sets = [np.unique(rng.integers(0, 3000, rng.integers(0, 2000))).astype(np.uint32) for _ in range(20)]
+    found = near_dedup.sketches(np.repeat(np.arange(20), [len(s) for s in sets]), np.concatenate(sets), 20)
+    for a, x in zip(sets, found):
+        for b, y in zip(sets, found):
+            assert np.bitwise_count((x ^ y).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_personal_data_is_replaced_in_its_format(spark):
     text = 'Call +1 (482) 555-7163, pay 4111111111111111, ann.lee7@mail.example.com, 10.20.30.40, 1984-02-29, 123-45-6789, token = "59b79a44c83160ff605d".'
     clean = "Version 2.0 of 1999, item 4111111111111112, 300.1.1.1 and 2023-02-30."
