@@ -15,6 +15,7 @@ every document holds is sent once for each block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ PRIOR = 20.0
 #: Weight of the model's own word frequencies against those of the whole corpus.
 OWN = 0.5
 BLOCK_WORDS = 1 << 20
+#: Words of a block that are rated at a time.
+PIECE_WORDS = 1 << 17
 PART_WORDS = 1 << 20
 #: Blocks over which rows with one doc_id can spread.
 SPREAD = 16
@@ -65,27 +68,53 @@ def _marked(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return texts, pc.is_in(texts["doc_id"], value_set=named).to_numpy().astype(np.int64)
 
 
+@dataclass
 class _Grams:
-    """Words and bigrams of a block of documents, and its distinct ones in order of their hash."""
+    """Words and bigrams of some documents; ``at`` is the place of each among the distinct ones of its block."""
 
-    def __init__(self, texts: pa.ChunkedArray):
-        data, offsets = ta.text_buffer(texts)
-        w = ta.words(data, offsets)
-        self.word_text = w.text
-        self.pair_at = np.flatnonzero(w.text[1:] == w.text[:-1])  # index of each bigram's first word
-        pair = ta.mix(w.hash[self.pair_at] * _U(0x9FB21C651E98DF25) + w.hash[self.pair_at + 1])
-        self.text = np.concatenate([w.text, w.text[self.pair_at]])
-        self.keys, self.at = np.unique(np.concatenate([w.hash, pair]), return_inverse=True)
+    word_text: np.ndarray
+    pair_at: np.ndarray  # index of each bigram's first word
+    at: np.ndarray  # of the words, then of the bigrams
+
+    @property
+    def text(self) -> np.ndarray:
+        return np.concatenate([self.word_text, self.word_text[self.pair_at]])
 
     def in_own_text(self) -> np.ndarray:
         """How often each word and bigram occurs in its own document."""
         _, at, n = np.unique(self.text.astype(_U) << _U(40) | self.at.astype(_U), return_inverse=True, return_counts=True)
         return n[at]
 
+    def pieces(self) -> Iterator[_Grams]:
+        """Whole documents in order, about ``PIECE_WORDS`` words at a time."""
+        first, words = 0, len(self.word_text)
+        while first < words:
+            last = int(np.searchsorted(self.word_text, self.word_text[min(first + PIECE_WORDS, words) - 1], "right"))
+            a, b = np.searchsorted(self.pair_at, [first, last])
+            yield _Grams(self.word_text[first:last], self.pair_at[a:b] - first, np.concatenate([self.at[first:last], self.at[words + a : words + b]]))
+            first = last
+
+
+def _grams(texts: pa.ChunkedArray) -> tuple[_Grams, np.ndarray]:
+    """The words and bigrams of a block of documents, and its distinct ones in order of their hash."""
+    w = ta.words(*ta.text_buffer(texts))
+    text, hashes = w.text.astype(np.int32), w.hash
+    del w  # a block is large: hold only what is needed
+    pair_at = np.flatnonzero(text[1:] == text[:-1])
+    pair = ta.mix(hashes[pair_at] * _U(0x9FB21C651E98DF25) + hashes[pair_at + 1])
+    hashes = np.concatenate([hashes, pair])
+    del pair
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    at = np.empty(len(hashes), np.int64 if len(hashes) >= 2**31 else np.int32)
+    at[order] = np.cumsum(new, dtype=at.dtype) - 1
+    return _Grams(text, pair_at, at), hashes[new]
+
 
 def _losses(grams: _Grams, own: np.ndarray, counts: np.ndarray, target: np.ndarray, totals: np.ndarray, model: int) -> np.ndarray:
     """Loss of the second word of each bigram under one model, which leaves out the document itself."""
-    corpus = counts.sum(0)[grams.at] / max(totals.sum(), 1)
+    corpus = (counts[0][grams.at] + counts[1][grams.at]) / max(totals.sum(), 1)
     inside = target[grams.text] == model
     n = counts[model][grams.at] - own * inside
     words = len(grams.word_text)
@@ -119,16 +148,16 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     def send(table: pa.Table) -> pa.Table:
         texts, target = _marked(table)
-        grams = _Grams(texts["text"])
+        grams, distinct = _grams(texts["text"])
         target = target[grams.text]
-        counts = [np.bincount(grams.at[target == m], minlength=len(grams.keys)) for m in (0, 1)]
+        counts = [np.bincount(grams.at[target == m], minlength=len(distinct)) for m in (0, 1)]
         # Parts are ranges of the hash, so keys in order are in order of their part.
-        part = ((grams.keys >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
+        part = ((distinct >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
         cuts = np.searchsorted(part, np.arange(parts + 1))
         used = [(p, slice(cuts[p], cuts[p + 1])) for p in range(parts) if cuts[p] < cuts[p + 1]]
         return pa.table({
             "block": pa.array([table["block"][0].as_py()] * len(used), pa.int64()), "part": pa.array([p for p, _ in used], pa.int64()),
-            "keys": pa.array([_planes(np.diff(grams.keys[i], prepend=_U(0))) for _, i in used], pa.binary()),
+            "keys": pa.array([_planes(np.diff(distinct[i], prepend=_U(0))) for _, i in used], pa.binary()),
             "background": pa.array([_planes(counts[0][i]) for _, i in used], pa.binary()), "target": pa.array([_planes(counts[1][i]) for _, i in used], pa.binary()),
         })
 
@@ -144,13 +173,16 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     def rate(table: pa.Table, sums: pa.Table) -> pa.Table:
         texts, target = _marked(table)
-        grams, n = _Grams(texts["text"]), texts.num_rows
-        own = grams.in_own_text()
+        grams, n = _grams(texts["text"])[0], texts.num_rows
         sums = sums.sort_by("part")
         counts = np.stack([np.concatenate([np.zeros(0, np.int64), *(_counts(x.as_py()) for x in sums[m])]) for m in ("background", "target")])
         tokens = np.bincount(grams.word_text, minlength=n)
-        owner = grams.word_text[grams.pair_at]
-        means = [pa.array(np.bincount(owner, _losses(grams, own, counts, target, totals, m), n) / np.maximum(tokens - 1, 1), mask=tokens < 2) for m in (1, 0)]
+        losses = np.zeros((2, n))
+        for piece in grams.pieces():
+            own, owner = piece.in_own_text(), piece.word_text[piece.pair_at]
+            for model in (0, 1):
+                losses[model] += np.bincount(owner, _losses(piece, own, counts, target, totals, model), n)
+        means = [pa.array(losses[model] / np.maximum(tokens - 1, 1), mask=tokens < 2) for model in (1, 0)]
         return pa.table({"doc_id": texts["doc_id"], "n_tokens": tokens, "target_loss": means[0], "background_loss": means[1]})
 
     sent = blocked.groupBy("block").applyInArrow(send, "block long, part long, keys binary, background binary, target binary")

@@ -1,9 +1,12 @@
 """Cross-entropy differences against counts in plain dictionaries. All texts are made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 from math import log
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortspark.llm import language_model
@@ -53,6 +56,24 @@ def test_losses_and_separation(spark, monkeypatch, block_words):
             assert (r["difference"] < 0) == (r["doc_id"] % 3 == 0)
 
 
+def test_pieces_of_a_block_hold_whole_documents_and_little_memory():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randint(0, 10**5)}" for _ in range(rng.choice([0, 1, 2, 300, 900]))) for _ in range(2500)]
+    language_model._grams(pa.chunked_array([texts]))  # fills the tables that all blocks share
+    tracemalloc.start()
+    grams, distinct = language_model._grams(pa.chunked_array([texts]))
+    pieces = list(grams.pieces())
+    own = [p.in_own_text() for p in pieces]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    words = len(grams.word_text)
+    assert len(pieces) > 2 and peak < 130 * words
+    assert sum(len(p.word_text) for p in pieces) == words == sum(len(t.split()) for t in texts)
+    assert not any(set(a.word_text) & set(b.word_text) for a, b in zip(pieces, pieces[1:]))
+    assert len(distinct) == len({w for t in texts for w in t.split()} | {p for t in texts for p in zip(t.split(), t.split()[1:])})
+    assert np.concatenate([n[: len(p.word_text)] for n, p in zip(own, pieces)]).tolist() == [n for t in texts for c in [Counter(t.split())] for n in map(c.get, t.split())]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert score(none, none.select("doc_id")).count() == 0
