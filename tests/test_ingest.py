@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from brute_force import load
 from cohortspark.operators import audit, ingest
 from cohortspark.schema import FEED_SCHEMA
+from cohortspark.session import written
 from cohortspark.sources.tables import read_feed
 from fixtures import DIRTY_FEED, dirty_feed, feed_rows
 
@@ -121,3 +122,33 @@ def test_duplicate_lines_are_found_without_grouping_all_lines(spark, monkeypatch
     monkeypatch.setattr(ingest, "MOST_REPEATS", 0)
     again = audit.feed_duplicate_lines(spark.createDataFrame(rows, FEED_SCHEMA))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, found.collect()))
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_load_joins_only_lines_that_others_bear_on(spark, monkeypatch, stored):
+    """Made-up lines: those of the dirty feed, some of them twice, and 40 patients of one sample each."""
+    rows = feed_rows(DIRTY_FEED + [(f"P{n}", "melanoma", "50", "M", "yes", f"x{n}", "PBMC" if n % 9 else "BLOOD", "0", "1" if n % 7 else "") for n in range(40)])
+    lines = written(ingest.distinct_lines(spark.createDataFrame(rows + rows[:2] + rows[-2:-1], FEED_SCHEMA)))
+    kept = []
+
+    def keep(df):
+        kept.append(written(df))
+        return kept[-1]
+
+    def load(some, store=None):
+        kept.clear()
+        found = vars(ingest.resolve(some, store, materialize=keep))
+        return found, max(df.count() for df in kept if "_reaches" in df.columns)
+
+    store = None
+    if stored:
+        names = ("projects", "conditions", "treatments", "subjects", "samples", "cell_counts")
+        store = {name: written(df) for name, df in load(lines.where("_ord.line_no between 7 and 20"))[0].items() if name in names}
+        store["cell_counts"] = store["cell_counts"].where("sample_id <> 'x5'")
+    found, joined = load(lines, store)
+    assert joined < 25 < lines.count()
+    monkeypatch.setattr(ingest, "MOST_REPEATS", 0)  # all lines are joined
+    want, joined = load(lines, store)
+    assert joined == lines.count()
+    for name in want:
+        assert sorted(map(str, found[name].select(want[name].columns).collect())) == sorted(map(str, want[name].collect())), name
