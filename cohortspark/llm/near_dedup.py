@@ -277,14 +277,16 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     led = written(shared.join(leaders, "bucket").groupBy("a").agg(F.max("leader")["a"].alias("b")).where("a <> b"), "led")
     links, done = alike(led), led
     for n in range(PASSES + 1):
-        members = written(shared.join(components(links), shared["a"] == F.col("node"), "left").select("a", "bucket", F.coalesce("component", "a").alias("class")), "members")
+        classes = components(links)
+        members = written(shared.join(classes, shared["a"] == F.col("node"), "left").select("a", "bucket", F.coalesce("component", "a").alias("class")), "members")
         by_class = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("a", F.lit(n)), "a"))["a"].alias("leader"))
         largest = by_class.groupBy("bucket").agg(F.max(F.struct("n", "class", "leader")).alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
         # Only nodes outside a bucket's largest class can have a candidate in another class.
         apart = members.join(largest, "bucket").where(F.col("class") != F.col("largest")["class"]).select("bucket", F.col("a").alias("b"), F.col("class").alias("other"), F.col("largest")["leader"].alias("leader"))
         pairs = apart.select(F.col("leader").alias("a"), "b") if n < PASSES else close(members, apart)
         pairs = written(_ordered(pairs).distinct().join(_ordered(done), ["a", "b"], "left_anti"), "pairs")
-        links, done = links.union(alike(pairs)), done.union(pairs)
+        # The classes stand for all links that made them, so the next pass has only its own links to follow.
+        links, done = classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(alike(pairs)), done.union(pairs)
     classes = components(links)
     named = signed.join(classes, signed["words"] == classes["node"], "left").select("doc_id", F.coalesce("component", "words").alias("class"))
     sizes = named.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))

@@ -95,6 +95,23 @@ def test_near_copies_alike_only_to_their_original(spark):
     assert max(sizes) >= 0.99 * len(texts)
 
 
+def test_links_within_a_class_are_followed_once(spark, monkeypatch):
+    rng = random.Random(12)
+    original = [f"w{rng.randint(0, 9999)}" for _ in range(200)]
+    texts = [" ".join(original)] + [" ".join(original[:k] + ["new"] + original[k + 1 :]) for k in range(5, 195, 6)]
+    components, ends = near_dedup.components, []
+
+    def follow(links):
+        ends.append({r["b"] for r in links.collect()})
+        return components(links)
+
+    monkeypatch.setattr(near_dedup, "components", follow)
+    rows = near_dedup.near_copies(table(spark, texts)).collect()
+    assert {r["class_id"] for r in rows} == {0}
+    least = components(spark.createDataFrame([(a, min(ends[-1])) for a in ends[0]], "a long, b long")).agg({"component": "min"}).first()[0]
+    assert ends[0] != {least} and ends[1:] == [{least}] * near_dedup.PASSES + [{least}]
+
+
 def test_texts_that_are_only_somewhat_alike_make_few_pairs(spark, monkeypatch):
     rng = random.Random(9)
     original = [f"w{rng.randint(0, 9999)}" for _ in range(150)]
